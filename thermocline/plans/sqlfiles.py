@@ -1,0 +1,29 @@
+"""The SQL statements that state what each report returns.
+
+Every plan package has a ``statements`` module with top-level constants
+named ``<REPORT>_SQL``, written for DuckDB over the source tables registered
+as views under their own names.
+"""
+
+from __future__ import annotations
+
+import importlib
+
+PACKAGES = ("panels", "series", "facts", "disasters", "feed", "crossdomain")
+
+
+def all_statements() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for pkg in PACKAGES:
+        try:
+            module = importlib.import_module(f"thermocline.plans.{pkg}.statements")
+        except ModuleNotFoundError:
+            continue
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and isinstance(value, str):
+                out[name[:-4].lower()] = value
+    return out
+
+
+def statement(name: str) -> str:
+    return all_statements()[name]
