@@ -6,6 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def rank_value(col) -> Column:
+    """A measure rounded to 12 significant digits, for ordering.
+
+    Sums of doubles differ in their last bits with the order of addition;
+    ranking on the rounded value keeps ties (and their tie-breakers)
+    independent of how the work was partitioned.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    return F.format_string("%.11e", col).cast("double")
+
+
 def global_mean(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.agg(F.avg(column).alias(name))
 
@@ -42,10 +53,10 @@ def top_k(df: DataFrame, key: str, measure: str, k: int = 10, rank: str | None =
     ``limit`` over ``orderBy`` becomes a per-partition top-k; the rank is
     then numbered on at most ``k`` rows.
     """
-    top = df.orderBy(F.col(measure).desc(), F.col(key).asc()).limit(k)
+    top = df.orderBy(rank_value(measure).desc(), F.col(key).asc()).limit(k)
     if rank is None:
         return top
-    w = Window.orderBy(F.col(measure).desc(), F.col(key).asc())
+    w = Window.orderBy(rank_value(measure).desc(), F.col(key).asc())
     return top.withColumn(rank, F.row_number().over(w).cast("int"))
 
 

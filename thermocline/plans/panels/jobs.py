@@ -23,7 +23,7 @@ from thermocline.functions.text import (
     parse_decimal,
     sanitize_name,
 )
-from thermocline.operators.analytics import top_k
+from thermocline.operators.analytics import rank_value, top_k
 from thermocline.operators.clean import drop_all_zero_rows, fill_nulls, sanitized_names
 from thermocline.operators.reshape import row_total
 from thermocline.session import lake_root
@@ -198,7 +198,7 @@ def country_totals(gold: DataFrame) -> DataFrame:
     measures = measure_columns(gold)
     long = gold.unpivot(["source_file", "line_no"], measures, "Country", "value")
     totals = long.groupBy("Country").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("Total_Emissions"))
-    w = Window.orderBy(F.col("Total_Emissions").desc(), F.col("Country").asc())
+    w = Window.orderBy(rank_value("Total_Emissions").desc(), F.col("Country").asc())
     return totals.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

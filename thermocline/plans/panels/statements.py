@@ -73,7 +73,7 @@ country_totals AS (
 ),
 ranked_countries AS (
   SELECT Country, Total_Emissions,
-         CAST(row_number() OVER (ORDER BY Total_Emissions DESC, Country ASC) AS INTEGER) AS rank
+         CAST(row_number() OVER (ORDER BY CAST(printf('%.11e', Total_Emissions) AS DOUBLE) DESC, Country ASC) AS INTEGER) AS rank
   FROM country_totals
 )"""
 
