@@ -246,7 +246,8 @@ def top_emitters_per_continent(spark: SparkSession, data_dir: str, k: int = 3) -
     """The ``k`` largest all-year emitters of each continent."""
     _, codes, _ = _inputs(spark, data_dir)
     totals = country_rows(spark, data_dir).groupBy("code").agg(F.sum("total_mtco2").alias("total_mtco2"))
-    with_continent = totals.join(bounded_broadcast(codes.select("code", "continent")), on="code")
+    countries = codes.where(~F.col("is_aggregate")).select("code", "continent")
+    with_continent = totals.join(bounded_broadcast(countries), on="code")
     ranked = top_k_per_group(with_continent, ["continent"], [rank_value("total_mtco2").desc(), F.col("code").asc()], k)
     return ranked.select("continent", "rank", "code", "total_mtco2")
 

@@ -123,7 +123,7 @@ SELECT continent, rank, code, total_mtco2 FROM (
   SELECT k.continent, t.code, t.total_mtco2,
          CAST(row_number() OVER (PARTITION BY k.continent ORDER BY CAST(printf('%.11e', t.total_mtco2) AS DOUBLE) DESC, t.code ASC) AS INTEGER) AS rank
   FROM (SELECT code, sum(total_mtco2) AS total_mtco2 FROM country_rows GROUP BY code) t
-  JOIN country_codes k ON t.code = k.code
+  JOIN country_codes k ON t.code = k.code AND NOT k.is_aggregate
 ) WHERE rank <= 3
 """
 

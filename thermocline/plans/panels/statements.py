@@ -43,7 +43,7 @@ panel_headers AS (
 )"""
 
 PANEL_VALUES_CTE = PANEL_HEADERS_CTE + r""",
-records AS (
+panel_rows AS (
   SELECT file_path AS source_file, line_no, """ + _CELLS.format(line="line") + r""" AS cells
   FROM panel_lines WHERE line_no > 2 AND trim(line) <> ''
 ),
@@ -53,7 +53,7 @@ positions AS (
 emission_values AS (
   SELECT r.source_file, r.line_no, r.cells[1] AS Year, h.names[h.p] AS Country,
          """ + _DECIMAL.format(x="r.cells[h.p]") + r""" AS Value
-  FROM records r JOIN positions h ON r.source_file = h.source_file
+  FROM panel_rows r JOIN positions h ON r.source_file = h.source_file
   WHERE r.cells[1] <> ''
 ),
 refined AS (
@@ -106,13 +106,13 @@ FROM refined WHERE regexp_full_match(trim(Year), '[+-]?[0-9]+')
 PANEL_QUALITY_SCORECARD_SQL = "WITH RECURSIVE" + PANEL_VALUES_CTE + r""",
 measure_cells AS (
   SELECT r.source_file, r.line_no, r.cells[1] AS first, h.p, r.cells[h.p] AS cell
-  FROM records r JOIN positions h ON r.source_file = h.source_file
+  FROM panel_rows r JOIN positions h ON r.source_file = h.source_file
 ),
 line_stats AS (
   SELECT r.source_file, count(*) AS record_lines,
          count(*) FILTER (WHERE r.cells[1] = '') AS empty_key_lines,
          count(*) FILTER (WHERE r.cells[1] <> '' AND NOT regexp_full_match(trim(r.cells[1]), '[+-]?[0-9]+')) AS text_key_lines
-  FROM records r GROUP BY r.source_file
+  FROM panel_rows r GROUP BY r.source_file
 ),
 cell_stats AS (
   SELECT source_file,
@@ -123,7 +123,7 @@ cell_stats AS (
 year_stats AS (
   SELECT source_file, sum(n - 1) AS repeated_year_lines FROM (
     SELECT source_file, CAST(trim(cells[1]) AS DECIMAL(38, 0)) AS y, count(*) AS n
-    FROM records WHERE regexp_full_match(trim(cells[1]), '[+-]?[0-9]+') GROUP BY ALL) GROUP BY source_file
+    FROM panel_rows WHERE regexp_full_match(trim(cells[1]), '[+-]?[0-9]+') GROUP BY ALL) GROUP BY source_file
 )
 SELECT h.source_file, CAST(len(h.names) - 1 AS INTEGER) AS measure_columns,
        CAST(coalesce(l.record_lines, 0) AS BIGINT) AS record_lines,
