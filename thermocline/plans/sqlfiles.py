@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import importlib
 
-PACKAGES = ("panels", "series", "facts", "disasters", "feed", "crossdomain")
+PACKAGES = ("panels", "series", "facts", "disasters", "feed", "crossdomain", "layers")
 
 
 def all_statements() -> dict[str, str]:
