@@ -44,8 +44,4 @@ def test_wide_panel_round_trips_country_rows(spark, data_dir, duck):
     wide = jobs.wide_emission_panel(spark, data_dir)
     codes = [c for c in wide.columns if c != "year"]
     long = wide.unpivot(["year"], codes, "code", "total_mtco2").where("total_mtco2 IS NOT NULL")
-    assert_same_rows(long.select("code", "year", "total_mtco2"), duck,
-                     sql.CUMULATIVE_EMISSIONS_SQL.replace(
-                         "SELECT code, year, total_mtco2,\n       sum(total_mtco2) OVER (PARTITION BY code ORDER BY year "
-                         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_mtco2\nFROM country_rows",
-                         "SELECT code, year, total_mtco2 FROM country_rows"))
+    assert_same_rows(long.select("code", "year", "total_mtco2"), duck, sql.COUNTRY_ROWS)

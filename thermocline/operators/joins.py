@@ -25,3 +25,16 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Join a large table to a reference table with a checked broadcast."""
     return big.join(bounded_broadcast(small, max_rows), on=on, how=how)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer splits than cores.
+
+    A large input already has many splits and is left alone; a small input
+    stored in few row groups would otherwise run CPU-heavy parsing in a
+    handful of tasks.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -95,6 +95,11 @@ REGIONAL_ROLLUP_SQL = _WITH + """
 SELECT year, level, name, total_mtco2, facts FROM rollup_rows
 """
 
+# The country rows of the rollup (one per code and year).
+COUNTRY_ROWS = _WITH + """
+SELECT code, year, total_mtco2 FROM country_rows
+"""
+
 COUNTRY_RANK_PER_YEAR_SQL = _WITH + """
 SELECT year, code, total_mtco2,
        CAST(row_number() OVER (PARTITION BY year ORDER BY CAST(printf('%.11e', total_mtco2) AS DOUBLE) DESC, code ASC) AS INTEGER) AS rank

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from thermocline.functions.text import DECIMAL_PATTERN
 from thermocline.functions.timeutil import parse_utc_timestamp, utc_day, utc_hour_start
 from thermocline.operators.analytics import top_k
-from thermocline.operators.joins import bounded_broadcast
+from thermocline.operators.joins import bounded_broadcast, spread
 from thermocline.operators.timeseries import gaps_longer_than, linear_fit, with_previous
 from thermocline.session import lake_root, scratch_path
 from thermocline.sources.layers import read_table, write_table
@@ -57,14 +57,20 @@ def _nonempty_string(x: Column) -> Column:
     return _present(x) & (_type(x) == "STRING") & (F.trim(F.try_variant_get(x, "$", "string")) != "")
 
 
+def parsed_payloads(feed: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``v``, the payload parsed once into a variant.
+
+    The parse sits in a generator (a one-element explode): filters on fields
+    derived from ``v`` cannot be pushed beneath it, which would otherwise
+    inline the parse into every field lookup of the filter.
+    """
+    return feed.select(*keep, F.explode(F.array(F.try_parse_json(F.col("payload")))).alias("v"))
+
+
 def classify_messages(feed: DataFrame) -> DataFrame:
     """Every message with its parsed reading and, when invalid, the first failing reason."""
     payload = F.col("payload")
-    v = F.try_parse_json(payload)
-    parsed = feed.select(
-        "partition", "msg_offset", "broker_ts", "payload",
-        v.alias("v"),
-    ).select(
+    parsed = parsed_payloads(feed, "partition", "msg_offset", "broker_ts", "payload").select(
         "*",
         _field(F.col("v"), "reading_id").alias("f_rid"),
         _field(F.col("v"), "station").alias("f_station"),
@@ -95,7 +101,7 @@ def classify_messages(feed: DataFrame) -> DataFrame:
         .when(value_double.isNull() | reading_id.isNull(), F.lit("bad_value"))
         .when(observed_at.isNull(), F.lit("bad_timestamp"))
     )
-    return parsed.select(
+    fields = F.struct(
         "partition", "msg_offset", "broker_ts", "payload",
         reason.alias("reason"),
         reading_id.alias("reading_id"),
@@ -104,8 +110,11 @@ def classify_messages(feed: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("f_var"), "$", "string").alias("variable"),
         value_double.alias("value"),
         F.try_variant_get(F.col("f_unit"), "$", "string").alias("unit"),
-        "qc",
+        F.col("qc"),
     )
+    # A second generator keeps later filters on ``reason`` from being pushed
+    # beneath this projection, so each message is classified once.
+    return parsed.select(F.inline(F.array(fields)))
 
 
 def valid_readings(feed: DataFrame) -> DataFrame:
@@ -151,7 +160,7 @@ def implausible_reason(variable: Column, value: Column) -> Column:
 
 
 def converted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = load_table(spark, data_dir, "feed_messages")
+    feed = feed_messages(spark, data_dir)
     units = load_table(spark, data_dir, "unit_factors")
     return to_base_units(first_copies(valid_readings(feed)), units)
 
@@ -162,16 +171,21 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return conv.where(plausible(F.col("variable"), F.col("value_base")) & (F.col("qc") == "ok"))
 
 
+def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log, spread over the cluster when it arrives in few splits."""
+    return spread(load_table(spark, data_dir, "feed_messages"))
+
+
 # ---------------------------------------------------------------- reports
 
 def read_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as typed readings, redeliveries included."""
-    return valid_readings(load_table(spark, data_dir, "feed_messages"))
+    return valid_readings(feed_messages(spark, data_dir))
 
 
 def quarantine_bad_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every invalid message with its first failing reason; return them."""
-    bad = quarantined(load_table(spark, data_dir, "feed_messages"))
+    bad = quarantined(feed_messages(spark, data_dir))
     root = lake_root(spark)
     write_table(bad, root, "silver", "feed_quarantine")
     return read_table(spark, root, "silver", "feed_quarantine").select(*QUARANTINE_COLUMNS)
@@ -179,7 +193,7 @@ def quarantine_bad_feed_messages(spark: SparkSession, data_dir: str) -> DataFram
 
 def dedup_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once: its earliest delivered copy."""
-    return first_copies(valid_readings(load_table(spark, data_dir, "feed_messages")))
+    return first_copies(valid_readings(feed_messages(spark, data_dir)))
 
 
 def standardize_reading_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,9 +340,8 @@ def approx_top_stations(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 def feed_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each top-level JSON field occurs, and how often it is JSON null."""
-    feed = load_table(spark, data_dir, "feed_messages")
-    v = F.try_parse_json(F.col("payload"))
-    objects = feed.select(v.alias("v")).where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
+    feed = feed_messages(spark, data_dir)
+    objects = parsed_payloads(feed).where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
     fields = objects.select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
     per_field = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"),
