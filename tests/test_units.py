@@ -18,6 +18,7 @@ from thermocline.plans.feed.jobs import classify_messages
 from thermocline.plans.panels.jobs import (
     country_totals_long,
     emission_values,
+    line_values,
     panel_headers,
     refine_wide,
     refined_totals,
@@ -70,20 +71,20 @@ def test_panel_ingest_names_and_rows(spark):
 
 def test_panel_refine_and_totals(spark):
     lines = lines_df(spark, PANEL, "a.csv")
-    values = emission_values(lines)
-    totals = {r.Year: r.Total_Emissions for r in refined_totals(values).collect()}
+    per_line = line_values(lines)
+    totals = {r.Year: r.Total_Emissions for r in refined_totals(per_line).collect()}
     assert totals == {"2001": 12.5, "2002": 16.0, "2005": 0.0, "2006": 16.0}
-    countries = {r.Country: r.Total_Emissions for r in country_totals_long(values, panel_headers(lines)).collect()}
+    countries = {r.Country: r.Total_Emissions for r in country_totals_long(per_line, panel_headers(lines)).collect()}
     assert countries == {"Northland": 35.0, "Côte_Sud": 8.0, "Isle__East": 1.5}
     assert sum(countries.values()) == sum(totals.values()) == 44.5
 
 
 def test_wide_refine_matches_long_refine(spark):
     lines = lines_df(spark, PANEL, "a.csv")
-    values = emission_values(lines)
-    wide = wide_emissions(values, ["Northland", "Isle__East", "Côte_Sud"])
+    per_line = line_values(lines)
+    wide = wide_emissions(per_line, ["Northland", "Isle__East", "Côte_Sud"])
     refined = {r.Year: r.Total_Emissions for r in refine_wide(wide).collect()}
-    assert refined == {r.Year: r.Total_Emissions for r in refined_totals(values).collect()}
+    assert refined == {r.Year: r.Total_Emissions for r in refined_totals(per_line).collect()}
 
 
 def test_header_collisions_and_blanks(spark):

@@ -25,6 +25,7 @@ from thermocline.functions.text import (
 )
 from thermocline.operators.analytics import rank_value, top_k
 from thermocline.operators.clean import drop_all_zero_rows, fill_nulls, sanitized_names
+from thermocline.operators.joins import spread
 from thermocline.operators.reshape import row_total
 from thermocline.session import lake_root
 from thermocline.sources.layers import read_table, write_table
@@ -102,47 +103,55 @@ def panel_records(panel_lines: DataFrame) -> DataFrame:
     ).withColumn("Year", F.get(F.col("cells"), 0))
 
 
+def line_values(panel_lines: DataFrame) -> DataFrame:
+    """Per record line with a non-empty first cell: its file's measure names and
+    the parsed values aligned with them (``countries``, ``values`` arrays).
+
+    Values are decimal numbers (``NaN`` gives NaN), anything else null; absent
+    trailing cells are null.  Everything downstream of this is a projection of
+    it, except the per-country totals.
+    """
+    records = panel_records(spread(panel_lines)).where(F.col("Year") != "")
+    headers = panel_headers(panel_lines).select("source_file", "names")
+    joined = records.join(headers, on="source_file")
+    countries = F.slice(F.col("names"), 2, F.size("names") - 1)
+    values = F.transform(countries, lambda _, i: parse_decimal(F.try_element_at(F.col("cells"), i + 2)))
+    return joined.select("source_file", "line_no", "Year", countries.alias("countries"), values.alias("values"))
+
+
 def emission_values(panel_lines: DataFrame) -> DataFrame:
     """Long silver form: ``source_file, line_no, Year, Country, Value``.
 
     One row per record line with a non-empty first cell and per measure
-    column of its file.  Values are decimal numbers (``NaN`` gives NaN),
-    anything else null; absent trailing cells are null.  Units are the
-    file's own.
+    column of its file.  Units are the file's own.
     """
-    records = panel_records(panel_lines).where(F.col("Year") != "")
-    headers = panel_headers(panel_lines).select("source_file", "names")
-    joined = records.join(headers, on="source_file")
-    exploded = joined.select(
-        "source_file", "line_no", "Year", "cells",
-        F.posexplode("names").alias("pos", "Country"),
-    ).where(F.col("pos") >= 1)
-    return exploded.select(
-        "source_file", "line_no", "Year", "Country",
-        parse_decimal(F.try_element_at(F.col("cells"), F.col("pos") + 1)).alias("Value"),
-    )
+    pairs = line_values(panel_lines).select(
+        "source_file", "line_no", "Year", F.explode(F.arrays_zip("countries", "values")).alias("p"))
+    return pairs.select("source_file", "line_no", "Year", F.col("p.countries").alias("Country"),
+                        F.col("p.values").alias("Value"))
 
 
 def country_columns(panel_lines: DataFrame) -> list[str]:
-    """Distinct measure names over all headers, in order of first appearance.
+    """Distinct measure names over all headers, sorted.
 
-    Collects header names only (one short list per file), never data rows.
+    Brings only the distinct names to the driver (bounded by the naming
+    vocabulary, not by the number of files or lines).
     """
     headers = panel_headers(panel_lines)
-    names = headers.select("source_file", F.posexplode("names").alias("pos", "name")).where("pos >= 1")
-    firsts = names.groupBy("name").agg(F.min(F.struct("source_file", "pos")).alias("first"))
-    return [r["name"] for r in firsts.orderBy("first").collect()]
+    names = headers.select(F.explode(F.slice("names", 2, F.size("names"))).alias("name")).distinct()
+    return sorted(r["name"] for r in names.collect())
 
 
-def wide_emissions(values: DataFrame, countries: list[str]) -> DataFrame:
-    """Pivot long values into one row per record line and one column per country.
+def wide_emissions(lines: DataFrame, countries: list[str]) -> DataFrame:
+    """One row per record line and one column per country (null where a file lacks it).
 
-    Columns a file does not have are null.  The pivot values are passed in,
-    so no extra pass discovers them.
+    A projection of :func:`line_values` through a per-line name-to-value map:
+    no shuffle.
     """
-    wide = values.groupBy(*KEY_COLUMNS).pivot("Country", countries).agg(F.first("Value"))
-    safe = sanitized_names(KEY_COLUMNS + countries)
-    return wide.select(*KEY_COLUMNS, *countries).toDF(*safe)
+    m = F.map_from_arrays("countries", "values")
+    keyed = lines.select(*KEY_COLUMNS, m.alias("m"))
+    wide = keyed.select(*KEY_COLUMNS, *[F.try_element_at(F.col("m"), F.lit(c)).alias(c) for c in countries])
+    return wide.toDF(*sanitized_names(KEY_COLUMNS + countries))
 
 
 # ---------------------------------------------------------------- refine
@@ -162,24 +171,24 @@ def refine_wide(silver: DataFrame) -> DataFrame:
     return row_total(kept, measures, "Total_Emissions")
 
 
-def refined_totals(values: DataFrame) -> DataFrame:
-    """Long-form refine: per record line, the filled total, kept when any value is non-zero."""
-    filled = F.coalesce(F.nanvl(F.col("Value"), F.lit(0.0)), F.lit(0.0))
-    per_line = values.groupBy("source_file", "line_no").agg(
-        F.first("Year").alias("Year"),
-        F.sum(filled).alias("Total_Emissions"),
-        F.max(filled != 0).alias("__keep"),
-    )
-    return per_line.where("__keep").drop("__keep")
+def refined_totals(lines: DataFrame) -> DataFrame:
+    """Per record line: the total of its zero-filled values, kept when any is non-zero.
+
+    Works on :func:`line_values` rows, one line at a time (no shuffle).
+    """
+    filled = F.transform("values", lambda v: F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0)))
+    staged = lines.select("source_file", "line_no", "Year", filled.alias("filled"))
+    return staged.where(F.exists("filled", lambda v: v != 0)).select(
+        "source_file", "line_no", "Year",
+        F.aggregate("filled", F.lit(0.0), lambda acc, v: acc + v).alias("Total_Emissions"))
 
 
 # ---------------------------------------------------------------- stages
 
 def run_ingest(spark: SparkSession, panel_lines: DataFrame, root: str) -> DataFrame:
     """Write ``silver/emissions`` (wide, one row per record line); return the long values."""
-    values = emission_values(panel_lines)
-    write_table(wide_emissions(values, country_columns(panel_lines)), root, "silver", "emissions")
-    return values
+    write_table(wide_emissions(line_values(panel_lines), country_columns(panel_lines)), root, "silver", "emissions")
+    return emission_values(panel_lines)
 
 
 def run_refine(spark: SparkSession, root: str) -> DataFrame:
@@ -244,16 +253,20 @@ def publish_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_emitters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` country columns with the largest totals, for the bar chart."""
     lines = load_table(spark, data_dir, "panel_lines")
-    totals = country_totals_long(emission_values(lines), panel_headers(lines))
+    totals = country_totals_long(line_values(lines), panel_headers(lines))
     return top_k(totals, "Country", "Total_Emissions", k).select("rank", "Country", "Total_Emissions")
 
 
-def country_totals_long(values: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per header name, the sum of filled values over the kept lines (0 when none)."""
-    kept = refined_totals(values).select("source_file", "line_no")
-    filled = F.coalesce(F.nanvl(F.col("Value"), F.lit(0.0)), F.lit(0.0))
-    sums = values.join(kept, on=["source_file", "line_no"], how="left_semi").groupBy("Country").agg(
-        F.sum(filled).alias("Total_Emissions"))
+def country_totals_long(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per header name, the sum of filled values over the kept lines (0 when none).
+
+    Kept lines are exploded into (country, value) pairs and summed per country:
+    map-side partial sums, then one row per country crosses the shuffle.
+    """
+    filled = F.transform("values", lambda v: F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0)))
+    kept = lines.select("countries", filled.alias("filled")).where(F.exists("filled", lambda v: v != 0))
+    pairs = kept.select(F.explode(F.arrays_zip("countries", "filled")).alias("p"))
+    sums = pairs.groupBy(F.col("p.countries").alias("Country")).agg(F.sum("p.filled").alias("Total_Emissions"))
     names = headers.select(F.explode(F.slice("names", 2, F.size("names"))).alias("Country")).distinct()
     return names.join(sums, on="Country", how="left").select(
         "Country", F.coalesce("Total_Emissions", F.lit(0.0)).alias("Total_Emissions"))
@@ -261,8 +274,7 @@ def country_totals_long(values: DataFrame, headers: DataFrame) -> DataFrame:
 
 def emissions_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined line totals whose Year is a whole number, as integer points."""
-    values = emission_values(load_table(spark, data_dir, "panel_lines"))
-    refined = refined_totals(values)
+    refined = refined_totals(line_values(load_table(spark, data_dir, "panel_lines")))
     return refined.where(is_whole_number(F.col("Year"))).select(
         "source_file", "line_no", F.trim("Year").try_cast("int").alias("Year"), "Total_Emissions")
 
