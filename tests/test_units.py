@@ -220,3 +220,34 @@ def test_trailing_mean_matches_brute_force(spark):
         window = [v for _, mm, v in rows if m - 11 <= mm <= m]
         assert got[m][1] == len(window)
         assert got[m][0] == pytest.approx(sum(window) / len(window))
+
+
+def test_read_csv_skips_lines_per_file(spark, tmp_path):
+    from thermocline.sources.formats import read_csv
+
+    for i in range(2):
+        (tmp_path / f"s{i}.csv").write_text(SERIES + "\n", encoding="utf-8")
+    rows = read_csv(spark, str(tmp_path), skip=4)
+    assert rows.columns == ["Date", "Anomaly"]
+    assert rows.count() == 14
+    assert dict(rows.dtypes) == {"Date": "int", "Anomaly": "double"}
+    # Skipping one line too many turns the first record into the header.
+    assert read_csv(spark, str(tmp_path), skip=5).count() == 12
+
+
+def test_read_csv_comment_lines(spark, tmp_path):
+    from thermocline.sources.formats import read_csv
+
+    (tmp_path / "c.csv").write_text(SERIES + "\n", encoding="utf-8")
+    assert read_csv(spark, str(tmp_path / "c.csv"), comment="#").count() == 7
+
+
+def test_standardize_units_with_and_without_offset(spark):
+    from thermocline.operators.clean import standardize_units
+
+    factors = spark.createDataFrame([("degF", 5 / 9, -160 / 9), ("degC", 1.0, 0.0)], "unit string, scale double, offset double")
+    df = spark.createDataFrame([(212.0, "degF"), (9.0, "degF"), (1.0, "mystery")], "v double, u string")
+    absolute = [r.value_base for r in standardize_units(df, "v", "u", factors).orderBy("v").collect()]
+    assert absolute[0] is None and absolute[1] == pytest.approx(-12.7777777) and absolute[2] == pytest.approx(100.0)
+    diff = [r.value_base for r in standardize_units(df, "v", "u", factors, with_offset=False).orderBy("v").collect()]
+    assert diff[1] == pytest.approx(5.0)

@@ -144,3 +144,25 @@ def row_number_first(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Window form of :func:`first_per_key`, for inputs already partitioned by key."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+
+
+def standardize_dates(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """Replace (or add as ``name``) a date parsed from mixed text forms; unreadable gives null."""
+    from thermocline.functions.dates import parse_mixed_date
+
+    return df.withColumn(name or column, parse_mixed_date(F.col(column)))
+
+
+def standardize_units(df: DataFrame, value: str, unit: str, factors: DataFrame, name: str = "value_base",
+                      with_offset: bool = True) -> DataFrame:
+    """``value * scale (+ offset)`` from a unit table (``unit, scale, offset``); unknown units give null.
+
+    Differences (anomalies) take the scale alone: ``with_offset=False``.
+    """
+    from thermocline.operators.joins import bounded_broadcast
+
+    table = factors.select(F.col("unit").alias("__unit"), F.col("scale").alias("__scale"),
+                           F.col("offset").alias("__offset"))
+    joined = df.join(bounded_broadcast(table), F.col(unit) == F.col("__unit"), "left")
+    converted = F.col(value) * F.col("__scale") + (F.col("__offset") if with_offset else F.lit(0.0))
+    return joined.withColumn(name, converted).drop("__unit", "__scale", "__offset")

@@ -3,6 +3,7 @@
 from thermocline.sources.tables import load_table
 from thermocline.sources.layers import read_table, write_table, verify_table, table_path
 from thermocline.sources.landing import read_lines, read_landed_lines
+from thermocline.sources.formats import read_csv, read_json, skip_preamble
 
 __all__ = [
     "load_table",
@@ -12,4 +13,7 @@ __all__ = [
     "table_path",
     "read_lines",
     "read_landed_lines",
+    "read_csv",
+    "read_json",
+    "skip_preamble",
 ]
