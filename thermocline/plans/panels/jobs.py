@@ -142,15 +142,22 @@ def country_columns(panel_lines: DataFrame) -> list[str]:
     return sorted(r["name"] for r in names.collect())
 
 
-def wide_emissions(lines: DataFrame, countries: list[str]) -> DataFrame:
+def wide_emissions(lines: DataFrame, countries: list[str], headers: DataFrame | None = None) -> DataFrame:
     """One row per record line and one column per country (null where a file lacks it).
 
-    A projection of :func:`line_values` through a per-line name-to-value map:
-    no shuffle.
+    Each file's measure names are aligned with the global column list once
+    per file (a one-row-per-file table); each line then gathers its values
+    through that alignment.  A projection of :func:`line_values`: no shuffle.
     """
-    m = F.map_from_arrays("countries", "values")
-    keyed = lines.select(*KEY_COLUMNS, m.alias("m"))
-    wide = keyed.select(*KEY_COLUMNS, *[F.try_element_at(F.col("m"), F.lit(c)).alias(c) for c in countries])
+    per_file = (headers.select("source_file", F.slice("names", 2, F.size("names") - 1).alias("countries"))
+                if headers is not None else lines.select("source_file", "countries").dropDuplicates(["source_file"]))
+    wanted = F.array(*[F.lit(c) for c in countries]) if countries else F.array().cast("array<string>")
+    aligned = per_file.select("source_file", F.transform(wanted, lambda c: F.array_position("countries", c))
+                              .alias("slots"))
+    gathered = lines.join(aligned, on="source_file").select(
+        *KEY_COLUMNS,
+        F.transform("slots", lambda p: F.when(p > 0, F.try_element_at("values", p.cast("int")))).alias("row"))
+    wide = gathered.select(*KEY_COLUMNS, *[F.col("row")[i].alias(c) for i, c in enumerate(countries)])
     return wide.toDF(*sanitized_names(KEY_COLUMNS + countries))
 
 
@@ -187,7 +194,8 @@ def refined_totals(lines: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, panel_lines: DataFrame, root: str) -> DataFrame:
     """Write ``silver/emissions`` (wide, one row per record line); return the long values."""
-    write_table(wide_emissions(line_values(panel_lines), country_columns(panel_lines)), root, "silver", "emissions")
+    wide = wide_emissions(line_values(panel_lines), country_columns(panel_lines), panel_headers(panel_lines))
+    write_table(wide, root, "silver", "emissions")
     return emission_values(panel_lines)
 
 
