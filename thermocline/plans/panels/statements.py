@@ -138,3 +138,46 @@ LEFT JOIN line_stats l ON h.source_file = l.source_file
 LEFT JOIN cell_stats c ON h.source_file = c.source_file
 LEFT JOIN year_stats y ON h.source_file = y.source_file
 """
+
+
+def _with_facts(body: str) -> str:
+    from thermocline.plans.facts.statements import FACTS_CTE
+
+    return "WITH RECURSIVE" + PANEL_VALUES_CTE + "," + FACTS_CTE + body
+
+
+_PANEL_MTCO2 = r""",
+preamble_unit AS (
+  SELECT source_file, arg_min(unit, pos) AS unit, arg_min(scale, pos) AS scale FROM (
+    SELECT source_file, pos, trim(string_split(line, ',')[pos]) AS unit FROM (
+      SELECT file_path AS source_file, line, unnest(range(1, len(string_split(line, ',')) + 1)) AS pos
+      FROM panel_lines WHERE line_no = 1)
+  ) k JOIN factors USING (unit) GROUP BY source_file
+),
+header_codes AS (
+  SELECT h.source_file, h.names[p] AS Country, l.code
+  FROM (SELECT source_file, raw_names, names, unnest(range(2, len(names) + 1)) AS p FROM panel_headers) h
+  LEFT JOIN lookup l ON l.label_key = lower(trim(regexp_replace(h.raw_names[p], '\s+', ' ', 'g')))
+),
+panel_mtco2 AS (
+  SELECT v.source_file, CAST(v.line_no AS INTEGER) AS line_no, CAST(trim(v.Year) AS INTEGER) AS year, v.Country,
+         c.code, u.unit, v.Value * u.scale AS value_mtco2
+  FROM emission_values v
+  LEFT JOIN preamble_unit u ON v.source_file = u.source_file
+  LEFT JOIN header_codes c ON v.source_file = c.source_file AND v.Country = c.Country
+  WHERE regexp_full_match(trim(v.Year), '[+-]?[0-9]+')
+)"""
+
+PANEL_EMISSIONS_MTCO2_SQL = _with_facts(_PANEL_MTCO2 + """
+SELECT source_file, line_no, year, Country, code, unit, value_mtco2 FROM panel_mtco2
+""")
+
+PANEL_FACT_RECONCILIATION_SQL = _with_facts(_PANEL_MTCO2 + """
+SELECT p.code, p.year, p.panel_mtco2, p.panel_files, f.total_mtco2 AS facts_mtco2,
+       p.panel_mtco2 - f.total_mtco2 AS difference,
+       CASE WHEN f.total_mtco2 <> 0 THEN p.panel_mtco2 / f.total_mtco2 END AS ratio
+FROM (SELECT code, year, avg(value_mtco2) AS panel_mtco2, count(DISTINCT source_file) AS panel_files
+      FROM panel_mtco2 WHERE code IS NOT NULL AND value_mtco2 IS NOT NULL AND NOT isnan(value_mtco2)
+      GROUP BY code, year) p
+JOIN country_rows f ON p.code = f.code AND p.year = f.year
+""")
