@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from thermocline.functions.timeutil import utc_day
 from thermocline.functions.text import normalize_label
 from thermocline.operators.analytics import rank_value, top_k_per_group
-from thermocline.operators.clean import first_per_key
 from thermocline.operators.joins import bounded_broadcast
 from thermocline.operators.quality import null_counts
 from thermocline.operators.timeseries import change_from_previous, linear_fit, project_line, running_total

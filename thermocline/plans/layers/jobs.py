@@ -10,7 +10,6 @@ refresh after a stop at any point leaves the same seven tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermocline.plans.panels import jobs as panels
 from thermocline.plans.series import jobs as series
