@@ -215,6 +215,8 @@ def country_totals(gold: DataFrame) -> DataFrame:
     measures = measure_columns(gold)
     long = gold.unpivot(["source_file", "line_no"], measures, "Country", "value")
     totals = long.groupBy("Country").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("Total_Emissions"))
+    # One row per country name: the unpartitioned window orders a table bounded
+    # by the naming vocabulary, not by the data.
     w = Window.orderBy(rank_value("Total_Emissions").desc(), F.col("Country").asc())
     return totals.withColumn("rank", F.row_number().over(w).cast("int"))
 
