@@ -37,6 +37,13 @@ PLAUSIBLE_RANGES = {
     "precip": (0.0, 500.0),
 }
 
+# Declared schema of a reading payload.  Fields are read as variants so that
+# their JSON types can be checked; anything that is not one JSON object lands
+# in the corrupt-record column.
+PAYLOAD_SCHEMA = ("reading_id variant, station variant, observed_at variant, variable variant, "
+                  "value variant, unit variant, qc variant, _corrupt_record string")
+PAYLOAD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_TYPES_PREFIX = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
@@ -67,18 +74,29 @@ def parsed_payloads(feed: DataFrame, *keep: str) -> DataFrame:
     return feed.select(*keep, F.explode(F.array(F.try_parse_json(F.col("payload")))).alias("v"))
 
 
+def declared_payloads(feed: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``j``, the payload read with :data:`PAYLOAD_SCHEMA` once.
+
+    The parse sits in a generator (a one-element explode) so that filters on
+    its fields are not pushed beneath it and repeated for every field.
+    """
+    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, PAYLOAD_OPTIONS)
+    return feed.select(*keep, F.explode(F.array(parsed)).alias("j"))
+
+
 def classify_messages(feed: DataFrame) -> DataFrame:
     """Every message with its parsed reading and, when invalid, the first failing reason."""
     payload = F.col("payload")
-    parsed = parsed_payloads(feed, "partition", "msg_offset", "broker_ts", "payload").select(
-        "*",
-        _field(F.col("v"), "reading_id").alias("f_rid"),
-        _field(F.col("v"), "station").alias("f_station"),
-        _field(F.col("v"), "observed_at").alias("f_obs"),
-        _field(F.col("v"), "variable").alias("f_var"),
-        _field(F.col("v"), "value").alias("f_value"),
-        _field(F.col("v"), "unit").alias("f_unit"),
-        F.try_variant_get(F.col("v"), "$.qc", "string").alias("qc"),
+    parsed = declared_payloads(feed, "partition", "msg_offset", "broker_ts", "payload").select(
+        "partition", "msg_offset", "broker_ts", "payload",
+        (F.col("j").isNull() | F.col("j._corrupt_record").isNotNull()).alias("malformed"),
+        F.col("j.reading_id").alias("f_rid"),
+        F.col("j.station").alias("f_station"),
+        F.col("j.observed_at").alias("f_obs"),
+        F.col("j.variable").alias("f_var"),
+        F.col("j.value").alias("f_value"),
+        F.col("j.unit").alias("f_unit"),
+        F.try_variant_get(F.col("j.qc"), "$", "string").alias("qc"),
     )
     rid, value, obs = F.col("f_rid"), F.col("f_value"), F.col("f_obs")
     rid_type = _type(rid)
@@ -94,7 +112,7 @@ def classify_messages(feed: DataFrame) -> DataFrame:
     reading_id = F.when(is_integer, F.try_variant_get(rid, "$", "bigint"))
     reason = (
         F.when(payload.isNull() | payload.rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.col("v").isNull() | ~_type(F.col("v")).startswith("OBJECT"), F.lit("malformed"))
+        .when(F.col("malformed"), F.lit("malformed"))
         .when(~(_present(rid) & _nonempty_string(F.col("f_station")) & _present(obs)
                 & _nonempty_string(F.col("f_var")) & _nonempty_string(F.col("f_unit")) & _present(value)),
               F.lit("missing_field"))
