@@ -23,7 +23,13 @@ from thermocline.operators.joins import bounded_broadcast
 from thermocline.operators.quality import null_counts
 from thermocline.operators.timeseries import change_from_previous, linear_fit, project_line, running_total
 from thermocline.session import lake_root, scratch_path
-from thermocline.sources.layers import multiset_difference_counts, read_table, table_path, write_table
+from thermocline.sources.layers import (
+    multiset_difference_counts,
+    read_if_exists,
+    read_table,
+    table_path,
+    write_table,
+)
 from thermocline.sources.tables import load_table
 
 FACT_COLUMNS = ["record_id", "dataset_id", "provider", "country_label", "year", "sector", "gas",
@@ -359,9 +365,11 @@ def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: Data
     log_path = table_path(root, "silver", f"{table}_merge_log")
     data_path = table_path(root, "silver", table)
     months = [r["delivery"] for r in keyed.select("delivery").distinct().orderBy("delivery").collect()]
+    log = read_if_exists(spark, log_path)
+    merged_months = {r["delivery"] for r in log.select("delivery").distinct().collect()} if log is not None else set()
     columns = KEY + [c for c in FACT_COLUMNS if c not in ("dataset_id", "year")]
     for month in months:
-        if _logged(spark, log_path, month):
+        if month in merged_months:
             continue
         delivery = latest_per_key(keyed.where(F.col("delivery") == month).drop("delivery")).select(*columns)
         years = [r["year"] for r in delivery.select("year").distinct().collect()]
@@ -375,22 +383,10 @@ def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: Data
     return spark.read.parquet(data_path)
 
 
-def _logged(spark: SparkSession, log_path: str, month: str) -> bool:
-    try:
-        return spark.read.parquet(log_path).where(F.col("delivery") == month).limit(1).count() > 0
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
-
-
 def _stored_years(spark: SparkSession, data_path: str, years: list, schema) -> DataFrame:
-    try:
-        stored = spark.read.parquet(data_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    stored = read_if_exists(spark, data_path)
+    if stored is None:
+        return spark.createDataFrame([], schema)
     present = [y for y in years if y is not None]
     cond = F.col("year").isin(present) if present else F.lit(False)
     if any(y is None for y in years):

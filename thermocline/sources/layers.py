@@ -19,6 +19,17 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Scan a Parquet dataset, or ``None`` when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Scan a stored dataset."""
     return spark.read.parquet(table_path(root, layer, name))
