@@ -34,7 +34,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     stored in few row groups would otherwise run CPU-heavy parsing in a
     handful of tasks.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a remote (Spark Connect) session does not expose partitions
+    if current < target:
         return df.repartition(target)
     return df

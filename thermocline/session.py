@@ -51,14 +51,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the setting must name shared storage.  Only when it is unset
     (local runs and tests) a fresh private folder is created and registered.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Spark Connect) session exposes no SparkContext
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="thermocline-ckpt-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    if context is None:
+        return configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def lake_root(spark: SparkSession) -> str:
