@@ -22,7 +22,7 @@ from thermocline.operators.analytics import top_k
 from thermocline.operators.joins import bounded_broadcast, spread
 from thermocline.operators.timeseries import gaps_longer_than, linear_fit, with_previous
 from thermocline.session import lake_root, scratch_path
-from thermocline.sources.layers import read_table, write_table
+
 from thermocline.sources.tables import load_table
 
 READING_COLUMNS = ["partition", "msg_offset", "reading_id", "station", "observed_at", "variable", "value",
@@ -196,17 +196,29 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def write_checked_messages(feed: DataFrame, root: str) -> str:
+    """Classify every message once and store it under ``status=valid`` or ``status=quarantine``.
+
+    Valid readings keep the reading columns; quarantined messages keep the
+    payload and the first reason.  Either side is then a partition scan.
+    """
+    classified = classify_messages(feed)
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    path = f"{root.rstrip('/')}/silver/feed_checked"
+    classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return path
+
+
 def read_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid messages as typed readings, redeliveries included."""
-    return valid_readings(feed_messages(spark, data_dir))
+    """Valid messages as typed readings, redeliveries included; invalid ones go to quarantine."""
+    path = write_checked_messages(feed_messages(spark, data_dir), lake_root(spark))
+    return spark.read.parquet(path).where(F.col("status") == "valid").select(*READING_COLUMNS)
 
 
 def quarantine_bad_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every invalid message with its first failing reason; return them."""
-    bad = quarantined(feed_messages(spark, data_dir))
-    root = lake_root(spark)
-    write_table(bad, root, "silver", "feed_quarantine")
-    return read_table(spark, root, "silver", "feed_quarantine").select(*QUARANTINE_COLUMNS)
+    """Every invalid message with its first failing reason, from the quarantine partition."""
+    path = write_checked_messages(feed_messages(spark, data_dir), lake_root(spark))
+    return spark.read.parquet(path).where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def dedup_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +351,7 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_distinct_stations_per_country(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct reporting stations per country (HyperLogLog++)."""
-    readings = read_json_feed(spark, data_dir).select("station")
+    readings = valid_readings(feed_messages(spark, data_dir)).select("station")
     located = readings.join(_stations(spark, data_dir).where(F.col("country").isNotNull()), on="station")
     return located.groupBy("country").agg(
         F.approx_count_distinct("station", rsd).cast("double").alias("stations_estimate"))
