@@ -51,7 +51,9 @@ def run(spark, tmp_path, starter):
     os.makedirs(watch)
     for i, rows in enumerate(batches()):
         land(spark, watch, rows, i)
-        starter(streams.feed_stream(spark, watch), root, ckpt).awaitTermination()
+        started = starter(streams.feed_stream(spark, watch), root, ckpt)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
     return root
 
 
