@@ -68,3 +68,17 @@ def test_trend_points_and_forecast(spark, landed):
     out = pipeline.forecast_trend(line, ["k"], "year", "v", 2).orderBy("year").collect()
     assert [(r.year, r.predicted_v) for r in out] == [(2010, pytest.approx(4021.0)), (2011, pytest.approx(4023.0))]
     assert out[0].slope == pytest.approx(2.0)
+
+
+def test_crlf_files_parse_like_lf_files(spark, tmp_path):
+    em, an = tmp_path / "em", tmp_path / "an"
+    em.mkdir()
+    an.mkdir()
+    (em / "p.csv").write_bytes((PANEL.replace("\n", "\r\n") + "\r\n").encode("utf-8"))
+    (an / "s.csv").write_bytes((SERIES.replace("\n", "\r\n") + "\r\n").encode("utf-8"))
+    wide = pipeline.ingest_emissions(spark, str(em))
+    assert wide.columns == ["source_file", "line_no", "Year", "Côte_Sud", "Isle__East", "Northland"]
+    totals = {r.Year: r.Total_Emissions for r in pipeline.refine_emissions(wide).collect()}
+    assert totals == {"2001": 12.5, "2002": 16.0, "2005": 0.0, "2006": 16.0}
+    recs = pipeline.ingest_anomalies(spark, str(an))
+    assert recs.count() == 7 and recs.where("Temperature_Anomaly IS NULL").count() == 3

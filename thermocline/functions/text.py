@@ -34,10 +34,15 @@ def csv_cells(line: Column) -> Column:
     An empty line gives one empty cell; a trailing comma gives a trailing
     empty cell.  Quotes are removed from quoted cells.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), without_cr(line)), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, unquote)
 
 
+def without_cr(line: Column) -> Column:
+    """The line without a trailing carriage return (files written with CRLF endings)."""
+    return F.regexp_replace(line, "\r$", "")
+
+
 def is_decimal(text: Column) -> Column:
     """True when ``text`` (surrounding spaces ignored) is a decimal number."""
     return F.coalesce(F.trim(text).rlike(DECIMAL_PATTERN), F.lit(False))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import (
+    without_cr,
     csv_cells,
     is_decimal,
     is_whole_number,
@@ -95,7 +96,7 @@ def sanitize_panel_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_records(panel_lines: DataFrame) -> DataFrame:
     """Record lines after the header, empty lines dropped: cells split, Year first."""
     return panel_lines.where(
-        (F.col("line_no") > HEADER_LINE) & (F.trim(F.col("line")) != "")
+        (F.col("line_no") > HEADER_LINE) & (F.trim(without_cr(F.col("line"))) != "")
     ).select(
         F.col("file_path").alias("source_file"),
         F.col("line_no").cast("int").alias("line_no"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermocline.functions.text import digits_or_null, parse_decimal
+from thermocline.functions.text import digits_or_null, parse_decimal, without_cr
 from thermocline.operators.clean import first_per_key
 from thermocline.operators.timeseries import (
     change_from_previous,
@@ -40,11 +40,15 @@ ANOMALY_UNIT_FACTORS = {
 
 
 def _meta_value(key: str):
-    return F.trim(F.regexp_extract(F.col("line"), rf"^#\s*{key}:(.*)$", 1))
+    return F.trim(F.regexp_extract(without_cr(F.col("line")), rf"^#\s*{key}:(.*)$", 1))
 
 
-def series_metadata(series_lines: DataFrame) -> DataFrame:
-    """One row per file with its ``#`` metadata: title, units, base_period, missing code."""
+def series_metadata(series_lines: DataFrame, all_files: bool = False) -> DataFrame:
+    """One row per file with ``#`` lines: title, units, base_period, missing code.
+
+    With ``all_files`` files without metadata lines get a row too (one extra
+    pass over the file names); callers that left-join the result skip it.
+    """
     meta = series_lines.where(F.col("line").startswith("#")).select(
         F.col("file_path").alias("source_file"), "line_no", "line")
     fields = {"title": "Title", "units": "Units", "base_period": "Base Period", "missing": "Missing"}
@@ -52,14 +56,17 @@ def series_metadata(series_lines: DataFrame) -> DataFrame:
     for name, key in fields.items():
         present = F.col("line").rlike(rf"^#\s*{key}:")
         aggs.append(F.min_by(F.when(present, _meta_value(key)), F.when(present, F.col("line_no"))).alias(name))
-    files = series_lines.select(F.col("file_path").alias("source_file")).distinct()
-    return files.join(meta.groupBy("source_file").agg(*aggs), on="source_file", how="left").withColumn(
+    per_file = meta.groupBy("source_file").agg(*aggs)
+    if all_files:
+        files = series_lines.select(F.col("file_path").alias("source_file")).distinct()
+        per_file = files.join(per_file, on="source_file", how="left")
+    return per_file.withColumn(
         "missing_code", F.coalesce(parse_decimal(F.col("missing"), nan_text=False), F.lit(DEFAULT_MISSING_CODE)))
 
 
 def record_lines(series_lines: DataFrame) -> DataFrame:
     """Record lines: not ``#`` metadata, not the header, not empty."""
-    line = F.col("line")
+    line = without_cr(F.col("line"))
     return series_lines.where(
         ~line.startswith("#") & (F.trim(line) != "") & (F.trim(line) != HEADER_TEXT)
     ).select(F.col("file_path").alias("source_file"), F.col("line_no").cast("int").alias("line_no"), "line")
@@ -71,7 +78,7 @@ def anomaly_records(series_lines: DataFrame) -> DataFrame:
     The value is trimmed and read as a decimal number; empty or unparsable
     text, or the file's declared missing code, gives null.
     """
-    recs = record_lines(series_lines)
+    recs = record_lines(series_lines).withColumn("line", without_cr(F.col("line")))
     line = F.col("line")
     has_comma = F.instr(line, ",") > 0
     date = F.substring_index(line, ",", 1)
@@ -266,7 +273,7 @@ def forecast_anomaly_trend(spark: SparkSession, data_dir: str, horizon: int = 5)
 def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: metadata, record counts, defects, time coverage and exact copies."""
     lines = load_table(spark, data_dir, "series_lines")
-    meta = series_metadata(lines).select("source_file", "title", "units", "base_period")
+    meta = series_metadata(lines, all_files=True).select("source_file", "title", "units", "base_period")
     recs = anomaly_records(lines)
     cal = F.col("Month").between(1, 12)
     period = F.when(cal, F.col("Year") * 100 + F.col("Month"))
