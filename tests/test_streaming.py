@@ -90,3 +90,36 @@ def test_alerts_once(spark, tmp_path):
     root = run(spark, tmp_path, lambda s, r, c: streams.start_threshold_alerts(s, units, r, c))
     alerts = sorted((r.reading_id, r.kind) for r in streams.alerts_table(spark, root).collect())
     assert alerts == [(6, "heat")]
+
+
+def test_indicator_windows_close_with_the_watermark(spark, tmp_path):
+    from thermocline.streaming.indicators import start_indicator_sink, stream_indicators
+
+    watch = tmp_path / "ind"
+    watch.mkdir()
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up readings: two windows, then a jump that moves the watermark past both,
+    # then a reading for the first window that is now behind the watermark.
+    batches = [
+        [("a", t0 + dt.timedelta(minutes=5), 1.0), ("a", t0 + dt.timedelta(minutes=50), 3.0)],
+        [("a", t0 + dt.timedelta(hours=1, minutes=10), 10.0), ("a", t0 + dt.timedelta(hours=5), 7.0)],
+        [("a", t0 + dt.timedelta(minutes=20), 100.0), ("a", t0 + dt.timedelta(hours=9), 1.0)],
+    ]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "station string, ts timestamp, v double"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(watch / f"b{i}"))
+        for f in (watch / f"b{i}").glob("*.parquet"):
+            os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(str(watch)))
+    start_indicator_sink(stream_indicators(stream, "ts", "v", "1 hour", "1 hour", ("station",)), out, ckpt) \
+        .awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    starts = [r.window_start for r in rows]
+    assert len(starts) == len(set(starts))
+    # Final watermark is 08:00: windows ending by then are emitted, the 09:00 one stays open.
+    assert sorted(starts) == [t0, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=5)]
+    by_start = {r.window_start: r for r in rows}
+    assert (by_start[t0 + dt.timedelta(hours=1)].readings, by_start[t0 + dt.timedelta(hours=1)].mean_value) == (1, 10.0)
+    assert by_start[t0].readings in (2, 3)
