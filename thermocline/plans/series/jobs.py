@@ -72,11 +72,12 @@ def record_lines(series_lines: DataFrame) -> DataFrame:
     ).select(F.col("file_path").alias("source_file"), F.col("line_no").cast("int").alias("line_no"), "line")
 
 
-def anomaly_records(series_lines: DataFrame) -> DataFrame:
+def anomaly_records(series_lines: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Typed records: Year and Month from the packed date, the anomaly in the file's unit.
 
     The value is trimmed and read as a decimal number; empty or unparsable
-    text, or the file's declared missing code, gives null.
+    text, or the file's declared missing code, gives null.  ``codes``
+    (``source_file, missing_code``) may be passed when already computed.
     """
     recs = record_lines(series_lines).withColumn("line", without_cr(F.col("line")))
     line = F.col("line")
@@ -89,7 +90,8 @@ def anomaly_records(series_lines: DataFrame) -> DataFrame:
         digits_or_null(F.substring(date, 5, 2)).alias("Month"),
         parse_decimal(value_text, nan_text=False).alias("value"),
     )
-    codes = series_metadata(series_lines).select("source_file", "missing_code")
+    if codes is None:
+        codes = series_metadata(series_lines).select("source_file", "missing_code")
     return typed.join(codes, on="source_file", how="left").select(
         "source_file", "line_no", "Year", "Month",
         F.when(F.col("value") != F.coalesce("missing_code", F.lit(DEFAULT_MISSING_CODE)), F.col("value"))
@@ -270,11 +272,33 @@ def forecast_anomaly_trend(spark: SparkSession, data_dir: str, horizon: int = 5)
     return out.select("source_file", "year", "predicted", "slope", "intercept")
 
 
+def file_profiles(series_lines: DataFrame) -> DataFrame:
+    """One pass over all lines, one row per file: metadata, missing code and a content fingerprint.
+
+    The fingerprint is an order-independent sum of 64- and 32-bit hashes of
+    (line_no, line) with the line count: equal for files with the same lines
+    in the same order.
+    """
+    fields = {"title": "Title", "units": "Units", "base_period": "Base Period", "missing": "Missing"}
+    aggs = []
+    for name, key in fields.items():
+        present = F.col("line").rlike(rf"^#\s*{key}:")
+        aggs.append(F.min_by(F.when(present, _meta_value(key)), F.when(present, F.col("line_no"))).alias(name))
+    per_file = series_lines.groupBy(F.col("file_path").alias("source_file")).agg(
+        *aggs,
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("line", "line_no").cast("decimal(38,0)")).alias("h2"),
+    )
+    return per_file.withColumn(
+        "missing_code", F.coalesce(parse_decimal(F.col("missing"), nan_text=False), F.lit(DEFAULT_MISSING_CODE)))
+
+
 def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: metadata, record counts, defects, time coverage and exact copies."""
     lines = load_table(spark, data_dir, "series_lines")
-    meta = series_metadata(lines, all_files=True).select("source_file", "title", "units", "base_period")
-    recs = anomaly_records(lines)
+    profiles = file_profiles(lines)
+    recs = anomaly_records(lines, profiles.select("source_file", "missing_code"))
     cal = F.col("Month").between(1, 12)
     period = F.when(cal, F.col("Year") * 100 + F.col("Month"))
     month_index = F.when(cal, F.col("Year") * 12 + F.col("Month"))
@@ -291,17 +315,11 @@ def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(period).alias("last_period"),
         (F.max(month_index) - F.min(month_index) + 1 - F.count(month_index)).alias("absent_months"),
     )
-    # Exact copies: files with the same (line_no, line) pairs.  The fingerprint
-    # is an order-independent 64+32-bit hash sum, computed by aggregation.
-    fp = lines.groupBy(F.col("file_path").alias("source_file")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash("line", "line_no").cast("decimal(38,0)")).alias("h2"),
-    )
-    first_of = fp.groupBy("n", "h1", "h2").agg(F.min("source_file").alias("first_file"))
-    copies = fp.join(first_of, on=["n", "h1", "h2"]).select(
-        "source_file", F.when(F.col("first_file") < F.col("source_file"), F.col("first_file")).alias("copy_of"))
-    out = meta.join(stats, "source_file", "left").join(copies, "source_file", "left")
+    first_of = profiles.groupBy("n", "h1", "h2").agg(F.min("source_file").alias("first_file"))
+    copies = profiles.join(first_of, on=["n", "h1", "h2"]).select(
+        "source_file", "title", "units", "base_period",
+        F.when(F.col("first_file") < F.col("source_file"), F.col("first_file")).alias("copy_of"))
+    out = copies.join(stats, "source_file", "left")
     return out.select(
         "source_file", "title", "units", "base_period",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["records", "missing", "bad_months", "repeated"]],
