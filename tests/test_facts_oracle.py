@@ -45,3 +45,30 @@ def test_wide_panel_round_trips_country_rows(spark, data_dir, duck):
     codes = [c for c in wide.columns if c != "year"]
     long = wide.unpivot(["year"], codes, "code", "total_mtco2").where("total_mtco2 IS NOT NULL")
     assert_same_rows(long.select("code", "year", "total_mtco2"), duck, sql.COUNTRY_ROWS)
+
+
+def test_upsert_resumes_a_stopped_merge(spark, data_dir, duck, tmp_path):
+    from pyspark.sql import functions as F
+
+    from thermocline.sources.tables import load_table
+
+    facts = load_table(spark, data_dir, "emission_facts")
+    codes = load_table(spark, data_dir, "country_codes")
+    root = str(tmp_path / "lake")
+    months = sorted(r[0] for r in facts.select(F.date_format("loaded_at", "yyyy-MM")).distinct().collect())
+    # A first run that only saw the first half of the deliveries.
+    early = facts.where(F.date_format("loaded_at", "yyyy-MM") <= months[len(months) // 2])
+    jobs.upsert_monthly_deliveries(spark, early, codes, root)
+    # A stop after staging the next month but before replacing its partitions.
+    nxt = months[len(months) // 2 + 1]
+    keyed = jobs.keyed_facts(facts, codes).where(F.date_format("loaded_at", "yyyy-MM") == nxt)
+    staged = jobs.latest_per_key(keyed).select(*(jobs.KEY + [c for c in jobs.FACT_COLUMNS
+                                                            if c not in ("dataset_id", "year")]))
+    stored = spark.read.parquet(f"{root}/silver/emission_records")
+    jobs.merge_delivery(stored.select(*staged.columns), staged).write.mode("overwrite").parquet(
+        f"{root}/silver/_staging_emission_records/{nxt}")
+    jobs.log_delivery_state(spark, f"{root}/silver/emission_records_merge_log", nxt, "staged")
+    final = jobs.upsert_monthly_deliveries(spark, facts, codes, root).select(*jobs.FACT_COLUMNS)
+    assert_same_rows(final, duck, sql.DEDUP_EMISSION_RECORDS_SQL)
+    again = jobs.upsert_monthly_deliveries(spark, facts, codes, root).select(*jobs.FACT_COLUMNS)
+    assert again.count() == final.count()

@@ -354,11 +354,13 @@ def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: Data
                               table: str = "emission_records") -> DataFrame:
     """Merge the deliveries of each loaded_at month, in month order, into a silver table.
 
-    The table is partitioned by emission year.  For each month not yet in
-    the merge log: the delivery's best row per key is merged with the stored
-    rows of the years it touches; the result is staged, then replaces exactly
-    those year partitions (dynamic overwrite); then the month is logged.  A
-    rerun or a resumed run recomputes the same rows, so it changes nothing.
+    The table is partitioned by emission year.  For each month the merge log
+    records two states.  ``staged``: the delivery's best row per key has been
+    merged with the stored rows of the years it touches and written to a
+    staging folder.  ``merged``: those year partitions of the table have been
+    replaced from the staging folder (dynamic overwrite).  A resumed run skips
+    merged months and finishes staged ones from their staging folder, so a stop
+    at any point never loses or doubles a row; re-merging changes nothing.
     """
     keyed = keyed_facts(facts, codes).withColumn(
         "delivery", F.date_format(utc_day(F.col("loaded_at")), "yyyy-MM"))
@@ -366,23 +368,29 @@ def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: Data
     data_path = table_path(root, "silver", table)
     months = [r["delivery"] for r in keyed.select("delivery").distinct().orderBy("delivery").collect()]
     log = read_if_exists(spark, log_path)
-    merged_months = {r["delivery"] for r in log.select("delivery").distinct().collect()} if log is not None else set()
+    states = {} if log is None else {
+        (r["delivery"], r["state"]) for r in log.select("delivery", "state").distinct().collect()}
     columns = KEY + [c for c in FACT_COLUMNS if c not in ("dataset_id", "year")]
     for month in months:
-        if month in merged_months:
+        if (month, "merged") in states:
             continue
-        delivery = latest_per_key(keyed.where(F.col("delivery") == month).drop("delivery")).select(*columns)
-        years = [r["year"] for r in delivery.select("year").distinct().collect()]
-        stored = _stored_years(spark, data_path, years, delivery.schema)
-        merged = merge_delivery(stored.select(*columns), delivery)
         staging = f"{root.rstrip('/')}/silver/_staging_{table}/{month}"
-        merged.write.mode("overwrite").parquet(staging)
+        if (month, "staged") not in states:
+            delivery = latest_per_key(keyed.where(F.col("delivery") == month).drop("delivery")).select(*columns)
+            years = [r["year"] for r in delivery.select("year").distinct().collect()]
+            stored = _stored_years(spark, data_path, years, delivery.schema)
+            merge_delivery(stored.select(*columns), delivery).write.mode("overwrite").parquet(staging)
+            log_delivery_state(spark, log_path, month, "staged")
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(data_path))
-        spark.createDataFrame([(month,)], "delivery string").write.mode("append").parquet(log_path)
+        log_delivery_state(spark, log_path, month, "merged")
     return spark.read.parquet(data_path)
 
 
+def log_delivery_state(spark: SparkSession, log_path: str, month: str, state: str) -> None:
+    spark.createDataFrame([(month, state)], "delivery string, state string").write.mode("append").parquet(log_path)
+
+
 def _stored_years(spark: SparkSession, data_path: str, years: list, schema) -> DataFrame:
     stored = read_if_exists(spark, data_path)
     if stored is None:
