@@ -65,3 +65,25 @@ def test_series_results_do_not_depend_on_partitioning(spark, data_dir):
         return sorted((r.source_file, r.Year, round(r.mean_anomaly, 9), r.months)
                       for r in yearly_means(anomaly_records(df)).collect())
     assert run(lines) == run(lines.repartition(11, "line_no"))
+
+
+CELL_CHARS = string.ascii_letters + string.digits + ' ,"-.éÖ&()'
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.text(alphabet=CELL_CHARS, max_size=6), min_size=1, max_size=6), min_size=1, max_size=20))
+def test_csv_cells_round_trip_python_csv_writer(spark, rows):
+    import csv
+    import io
+
+    from thermocline.functions.text import csv_cells
+
+    lines = []
+    for cells in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(cells)
+        lines.append((buf.getvalue(), cells))
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(lines)], "i int, line string")
+    got = {r.i: list(r.cells) for r in df.select("i", csv_cells(F.col("line")).alias("cells")).collect()}
+    for i, (_, cells) in enumerate(lines):
+        assert got[i] == cells
