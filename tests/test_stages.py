@@ -6,7 +6,7 @@ The file contents are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from thermocline import pipeline
+from thermocline import stages
 from thermocline.sources.layers import read_table
 from tests.test_units import PANEL, SERIES
 
@@ -24,7 +24,7 @@ def landed(tmp_path):
 
 def test_seven_tables(spark, landed):
     em, an, root = landed
-    counts = pipeline.run(spark, em, an, root)
+    counts = stages.run(spark, em, an, root)
     assert counts == {
         "silver/emissions": 7, "silver/temperature_anomalies": 7,
         "gold/emissions_transformed": 4, "gold/temperature_anomalies_transformed": 7,
@@ -41,9 +41,9 @@ def test_seven_tables(spark, landed):
 
 def test_summary_rows(spark, landed):
     em, an, _ = landed
-    emissions = pipeline.refine_emissions(pipeline.ingest_emissions(spark, em))
-    anomalies = pipeline.refine_anomalies(pipeline.ingest_anomalies(spark, an))
-    rows = {r.Metric: (r.Year, r.Value) for r in pipeline.summary_report(emissions, anomalies).collect()}
+    emissions = stages.refine_emissions(stages.ingest_emissions(spark, em))
+    anomalies = stages.refine_anomalies(stages.ingest_anomalies(spark, an))
+    rows = {r.Metric: (r.Year, r.Value) for r in stages.summary_report(emissions, anomalies).collect()}
     assert rows["average_emissions"] == (None, pytest.approx(11.125))
     assert rows["max_emissions"] == ("2002", 16.0)
     assert rows["min_emissions"] == ("2005", 0.0)
@@ -55,17 +55,17 @@ def test_summary_rows(spark, landed):
 def test_empty_input_gives_null_average_and_no_extremes(spark):
     empty_e = spark.createDataFrame([], "source_file string, Year string, Total_Emissions double")
     empty_a = spark.createDataFrame([], "source_file string, Year int, Temperature_Anomaly double")
-    rows = pipeline.summary_report(empty_e, empty_a).collect()
+    rows = stages.summary_report(empty_e, empty_a).collect()
     assert sorted((r.Metric, r.Value) for r in rows) == [("average_anomaly", None), ("average_emissions", None)]
 
 
 def test_trend_points_and_forecast(spark, landed):
     em, _, _ = landed
-    refined = pipeline.refine_emissions(pipeline.ingest_emissions(spark, em))
-    assert [tuple(r) for r in pipeline.emissions_trend(refined).collect()] == [
+    refined = stages.refine_emissions(stages.ingest_emissions(spark, em))
+    assert [tuple(r) for r in stages.emissions_trend(refined).collect()] == [
         (2001, 12.5), (2002, 16.0), (2005, 0.0), (2006, 16.0)]
     line = spark.createDataFrame([("a", y, 2.0 * y + 1) for y in range(2000, 2010)], "k string, year int, v double")
-    out = pipeline.forecast_trend(line, ["k"], "year", "v", 2).orderBy("year").collect()
+    out = stages.forecast_trend(line, ["k"], "year", "v", 2).orderBy("year").collect()
     assert [(r.year, r.predicted_v) for r in out] == [(2010, pytest.approx(4021.0)), (2011, pytest.approx(4023.0))]
     assert out[0].slope == pytest.approx(2.0)
 
@@ -76,9 +76,9 @@ def test_crlf_files_parse_like_lf_files(spark, tmp_path):
     an.mkdir()
     (em / "p.csv").write_bytes((PANEL.replace("\n", "\r\n") + "\r\n").encode("utf-8"))
     (an / "s.csv").write_bytes((SERIES.replace("\n", "\r\n") + "\r\n").encode("utf-8"))
-    wide = pipeline.ingest_emissions(spark, str(em))
+    wide = stages.ingest_emissions(spark, str(em))
     assert wide.columns == ["source_file", "line_no", "Year", "Côte_Sud", "Isle__East", "Northland"]
-    totals = {r.Year: r.Total_Emissions for r in pipeline.refine_emissions(wide).collect()}
+    totals = {r.Year: r.Total_Emissions for r in stages.refine_emissions(wide).collect()}
     assert totals == {"2001": 12.5, "2002": 16.0, "2005": 0.0, "2006": 16.0}
-    recs = pipeline.ingest_anomalies(spark, str(an))
+    recs = stages.ingest_anomalies(spark, str(an))
     assert recs.count() == 7 and recs.where("Temperature_Anomaly IS NULL").count() == 3

@@ -42,7 +42,7 @@ def model_rows(series_lines: DataFrame) -> DataFrame:
         "year_c", (F.col("Year") - F.lit(2000)).cast("double"))
 
 
-def pipeline() -> Pipeline:
+def build_regressor() -> Pipeline:
     stages = [
         StringIndexer(inputCol="source_file", outputCol="file_idx", handleInvalid="keep"),
         StringIndexer(inputCol="surface", outputCol="surface_idx", handleInvalid="keep"),
@@ -85,10 +85,10 @@ def train_and_score(series_lines: DataFrame, model_path: str | None = None):
     hold_out = train.where(F.col("Year") > TRAIN_LAST_YEAR - VALIDATION_YEARS)
     use_model = False
     if fit_part.limit(1).count() and hold_out.limit(1).count():
-        trial = pipeline().fit(fit_part)
+        trial = build_regressor().fit(fit_part)
         scored = with_baseline(trial.transform(hold_out), fit_part)
         use_model = rmse(scored, "prediction") <= rmse(scored, "baseline")
-    final = pipeline().fit(train) if use_model else None
+    final = build_regressor().fit(train) if use_model else None
     scored = final.transform(test) if final is not None else test.withColumn("prediction", F.lit(None).cast("double"))
     scored = with_baseline(scored, train)
     predicted = F.coalesce(F.col("prediction"), F.col("baseline")) if use_model else F.col("baseline")

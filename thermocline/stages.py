@@ -1,4 +1,4 @@
-"""The bronze -> silver -> gold pipeline over raw CSV files in folders.
+"""The bronze -> silver -> gold stages over raw CSV files in folders.
 
 These are the user-level stages for files as they arrive: point
 ``ingest_emissions`` at a folder of wide yearly emission CSV files and
