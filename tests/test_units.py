@@ -251,3 +251,13 @@ def test_standardize_units_with_and_without_offset(spark):
     assert absolute[0] is None and absolute[1] == pytest.approx(-12.7777777) and absolute[2] == pytest.approx(100.0)
     diff = [r.value_base for r in standardize_units(df, "v", "u", factors, with_offset=False).orderBy("v").collect()]
     assert diff[1] == pytest.approx(5.0)
+
+
+def test_copy_detection_is_exact(spark):
+    from thermocline.plans.series.jobs import exact_copies
+
+    # Made-up files: b copies a exactly; c has the same lines in another order.
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x"), ("b", 2, "y"), ("c", 1, "y"), ("c", 2, "x")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    pairs = spark.createDataFrame([("b", "a"), ("c", "a")], "source_file string, candidate string")
+    assert [tuple(r) for r in exact_copies(lines, pairs).collect()] == [("b", "a")]

@@ -294,6 +294,23 @@ def file_profiles(series_lines: DataFrame) -> DataFrame:
         "missing_code", F.coalesce(parse_decimal(F.col("missing"), nan_text=False), F.lit(DEFAULT_MISSING_CODE)))
 
 
+def exact_copies(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of (source_file, candidate) pairs with equal fingerprints, those whose lines
+    are equal at every line number: ``source_file, copy_of``.
+
+    Only the lines of candidate files are joined, so the work follows the
+    copied content.  Equal fingerprints imply equal line counts, so a line of
+    the file with no equal line at the same number in the candidate disproves it.
+    """
+    mine = lines.join(pairs, lines["file_path"] == pairs["source_file"]).select(
+        "source_file", "candidate", "line_no", "line")
+    theirs = lines.select(F.col("file_path").alias("candidate"), "line_no", F.col("line").alias("other"))
+    differing = mine.join(theirs, on=["candidate", "line_no"], how="left").where(
+        F.col("other").isNull() | (F.col("other") != F.col("line"))).select("source_file").distinct()
+    return pairs.join(differing, on="source_file", how="left_anti").select(
+        "source_file", F.col("candidate").alias("copy_of"))
+
+
 def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: metadata, record counts, defects, time coverage and exact copies."""
     lines = load_table(spark, data_dir, "series_lines")
@@ -316,9 +333,12 @@ def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.max(month_index) - F.min(month_index) + 1 - F.count(month_index)).alias("absent_months"),
     )
     first_of = profiles.groupBy("n", "h1", "h2").agg(F.min("source_file").alias("first_file"))
-    copies = profiles.join(first_of, on=["n", "h1", "h2"]).select(
+    candidates = profiles.join(first_of, on=["n", "h1", "h2"]).select(
         "source_file", "title", "units", "base_period",
-        F.when(F.col("first_file") < F.col("source_file"), F.col("first_file")).alias("copy_of"))
+        F.when(F.col("first_file") < F.col("source_file"), F.col("first_file")).alias("candidate"))
+    confirmed = exact_copies(lines, candidates.where(F.col("candidate").isNotNull())
+                             .select("source_file", "candidate"))
+    copies = candidates.join(confirmed, on="source_file", how="left").drop("candidate")
     out = copies.join(stats, "source_file", "left")
     return out.select(
         "source_file", "title", "units", "base_period",
