@@ -9,8 +9,13 @@ from thermocline.session import lake_root
 from thermocline.sources.tables import load_table
 
 
-def test_beats_file_mean_baseline(spark, data_dir):
-    pred = train_anomaly_regressor(spark, data_dir)
+def test_beats_file_mean_baseline(spark, data_dir, tmp_path):
+    spark.conf.set("thermocline.lake.root", str(tmp_path / "lake"))
+    try:
+        pred = train_anomaly_regressor(spark, data_dir)
+        metrics = spark.read.parquet(f"{lake_root(spark)}/gold/anomaly_model_metrics").first()
+    finally:
+        spark.conf.unset("thermocline.lake.root")
     rows = model_rows(load_table(spark, data_dir, "series_lines"))
     train = rows.where(F.col("Year") <= 2015)
     means = {r.source_file: r.m for r in train.groupBy("source_file").agg(F.avg("anomaly_c").alias("m")).collect()}
@@ -21,5 +26,4 @@ def test_beats_file_mean_baseline(spark, data_dir):
     model_sse = sum((r.predicted_c - r.actual_c) ** 2 for r in got)
     base_sse = sum((means.get(r.source_file, overall) - r.actual_c) ** 2 for r in got)
     assert math.sqrt(model_sse / len(got)) <= math.sqrt(base_sse / len(got)) + 1e-12
-    metrics = spark.read.parquet(f"{lake_root(spark)}/gold/anomaly_model_metrics").first()
     assert metrics.test_rows == len(got)

@@ -22,7 +22,7 @@ from thermocline.operators.analytics import rank_value, top_k_per_group
 from thermocline.operators.joins import bounded_broadcast
 from thermocline.operators.quality import null_counts
 from thermocline.operators.timeseries import change_from_previous, linear_fit, project_line, running_total
-from thermocline.session import lake_root, scratch_path
+from thermocline.session import job_root, scratch_path
 from thermocline.sources.layers import (
     multiset_difference_counts,
     read_if_exists,
@@ -200,7 +200,7 @@ def sector_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table and its country and year dimensions; return the facts."""
     facts, codes, units = _inputs(spark, data_dir)
-    root = lake_root(spark)
+    root = job_root(spark, "star_schema_facts")
     write_table(star_facts(facts, codes, units), root, "gold", "emission_fact")
     stored = read_table(spark, root, "gold", "emission_fact")
     country_dim = codes.join(stored.select("code").distinct(), on="code", how="left_semi").select(
@@ -338,7 +338,7 @@ def wide_emission_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     # Column names come from the country list (a fixed reference table).
     names = [r["code"] for r in codes.where(~F.col("is_aggregate")).select("code").orderBy("code").collect()]
     wide = rows.groupBy("year").pivot("code", names).agg(F.first("total_mtco2"))
-    root = lake_root(spark)
+    root = job_root(spark, "wide_emission_panel")
     write_table(wide, root, "gold", "emissions_wide")
     return read_table(spark, root, "gold", "emissions_wide")
 

@@ -21,7 +21,7 @@ from thermocline.functions.timeutil import parse_utc_timestamp, utc_day, utc_hou
 from thermocline.operators.analytics import top_k
 from thermocline.operators.joins import bounded_broadcast, spread
 from thermocline.operators.timeseries import gaps_longer_than, linear_fit, with_previous
-from thermocline.session import lake_root, scratch_path
+from thermocline.session import job_root, scratch_path
 
 from thermocline.sources.tables import load_table
 
@@ -211,13 +211,14 @@ def write_checked_messages(feed: DataFrame, root: str) -> str:
 
 def read_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as typed readings, redeliveries included; invalid ones go to quarantine."""
-    path = write_checked_messages(feed_messages(spark, data_dir), lake_root(spark))
+    path = write_checked_messages(feed_messages(spark, data_dir), job_root(spark, "read_json_feed"))
     return spark.read.parquet(path).where(F.col("status") == "valid").select(*READING_COLUMNS)
 
 
 def quarantine_bad_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid message with its first failing reason, from the quarantine partition."""
-    path = write_checked_messages(feed_messages(spark, data_dir), lake_root(spark))
+    root = job_root(spark, "quarantine_bad_feed_messages")
+    path = write_checked_messages(feed_messages(spark, data_dir), root)
     return spark.read.parquet(path).where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermocline.plans.panels import jobs as panels
 from thermocline.plans.series import jobs as series
-from thermocline.session import lake_root
+from thermocline.session import job_root
 from thermocline.sources.layers import read_table
 from thermocline.sources.tables import load_table
 
@@ -45,6 +45,6 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every layer from the landed lines; report the row count of each table."""
-    root = lake_root(spark)
+    root = job_root(spark, "layered_refresh")
     refresh(spark, load_table(spark, data_dir, "panel_lines"), load_table(spark, data_dir, "series_lines"), root)
     return table_counts(spark, root)

@@ -28,7 +28,7 @@ from thermocline.operators.analytics import rank_value, top_k
 from thermocline.operators.clean import drop_all_zero_rows, fill_nulls, sanitized_names
 from thermocline.operators.joins import spread
 from thermocline.operators.reshape import row_total
-from thermocline.session import lake_root
+from thermocline.session import job_root
 from thermocline.sources.layers import read_table, write_table
 from thermocline.sources.tables import load_table
 
@@ -237,12 +237,13 @@ def run_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_emission_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every landed panel file into long silver values and write silver/emissions."""
-    return run_ingest(spark, load_table(spark, data_dir, "panel_lines"), lake_root(spark))
+    root = job_root(spark, "ingest_emission_panels")
+    return run_ingest(spark, load_table(spark, data_dir, "panel_lines"), root)
 
 
 def refine_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then refine: one row per kept record line with its total."""
-    root = lake_root(spark)
+    root = job_root(spark, "refine_emissions")
     run_ingest(spark, load_table(spark, data_dir, "panel_lines"), root)
     gold = run_refine(spark, root)
     return gold.select("source_file", "line_no", "Year", "Total_Emissions")
@@ -253,7 +254,7 @@ def publish_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from thermocline.plans.series.jobs import run_ingest as run_series_ingest
     from thermocline.plans.series.jobs import run_refine as run_series_refine
 
-    root = lake_root(spark)
+    root = job_root(spark, "publish_country_totals")
     run_ingest(spark, load_table(spark, data_dir, "panel_lines"), root)
     run_refine(spark, root)
     run_series_ingest(spark, load_table(spark, data_dir, "series_lines"), root)

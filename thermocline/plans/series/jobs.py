@@ -22,7 +22,7 @@ from thermocline.operators.timeseries import (
     project_line,
     trailing_mean,
 )
-from thermocline.session import lake_root
+from thermocline.session import job_root
 from thermocline.sources.layers import read_table, write_table
 from thermocline.sources.tables import load_table
 
@@ -140,12 +140,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_anomaly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed series files and write the silver temperature table."""
-    return run_ingest(spark, load_table(spark, data_dir, "series_lines"), lake_root(spark))
+    root = job_root(spark, "ingest_anomaly_series")
+    return run_ingest(spark, load_table(spark, data_dir, "series_lines"), root)
 
 
 def refine_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then zero-fill into the gold temperature table."""
-    root = lake_root(spark)
+    root = job_root(spark, "refine_anomalies")
     run_ingest(spark, load_table(spark, data_dir, "series_lines"), root)
     return run_refine(spark, root)
 

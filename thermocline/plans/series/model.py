@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.plans.series.jobs import anomalies_in_celsius, series_metadata
-from thermocline.session import lake_root
+from thermocline.session import job_root
 from thermocline.sources.tables import load_table
 
 TRAIN_LAST_YEAR = 2015
@@ -106,7 +106,7 @@ def train_and_score(series_lines: DataFrame, model_path: str | None = None):
 
 def train_anomaly_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save the model and its test error, and return test-year predictions."""
-    root = lake_root(spark)
+    root = job_root(spark, "train_anomaly_regressor")
     predictions, metrics = train_and_score(load_table(spark, data_dir, "series_lines"),
                                            f"{root}/models/anomaly_regressor")
     metrics.write.mode("overwrite").parquet(f"{root}/gold/anomaly_model_metrics")

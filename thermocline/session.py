@@ -86,3 +86,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{lake_root(spark)}/_runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_root(spark: SparkSession, name: str) -> str:
+    """Where a job writes its tables.
+
+    The configured ``thermocline.lake.root`` when set (the shared, published
+    store).  Otherwise a fresh folder per run under the checkpoint folder, so
+    runs without a configured store never overwrite each other's tables.
+    """
+    configured = spark.conf.get(LAKE_ROOT_KEY, None)
+    if configured:
+        return configured.rstrip("/")
+    return scratch_path(spark, name)
