@@ -27,3 +27,11 @@ def test_beats_file_mean_baseline(spark, data_dir, tmp_path):
     base_sse = sum((means.get(r.source_file, overall) - r.actual_c) ** 2 for r in got)
     assert math.sqrt(model_sse / len(got)) <= math.sqrt(base_sse / len(got)) + 1e-12
     assert metrics.test_rows == len(got)
+
+
+def test_report_compares_with_baseline(spark, data_dir):
+    from thermocline.plans.series.model import anomaly_model_report
+
+    row = anomaly_model_report(spark, data_dir).first()
+    assert row.test_rows > 0
+    assert row.rmse_model <= row.rmse_baseline

@@ -22,7 +22,7 @@ REPORT_MODULES = {
         "yearly_mean_anomaly", "decade_trend", "monthly_climatology", "warmest_month_per_year",
         "rolling_12_month_anomaly", "record_warm_years", "extreme_anomaly_months", "standardize_anomaly_units",
         "forecast_anomaly_trend", "series_coverage_report"],
-    "thermocline.plans.series.model": ["train_anomaly_regressor"],
+    "thermocline.plans.series.model": ["train_anomaly_regressor", "anomaly_model_report"],
     "thermocline.plans.facts.jobs": [
         "resolve_country_labels", "dedup_emission_records", "standardize_emission_units", "emissions_by_sector",
         "sector_share_by_year", "star_schema_facts", "regional_rollup", "country_rank_per_year",

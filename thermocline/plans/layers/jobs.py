@@ -38,9 +38,14 @@ def refresh(spark: SparkSession, panel_lines: DataFrame, series_lines: DataFrame
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per layer table with its row count (each count is one scan)."""
-    rows = [(f"{layer}/{name}", read_table(spark, root, layer, name).count()) for layer, name in LAYER_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """One row per layer table with its row count, all counted in one job."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    parts = [read_table(spark, root, layer, name).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(f"{layer}/{name}").alias("table_name"), "row_count") for layer, name in LAYER_TABLES]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,9 @@ def train_anomaly_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics.write.mode("overwrite").parquet(f"{root}/gold/anomaly_model_metrics")
     predictions.write.mode("overwrite").parquet(f"{root}/gold/anomaly_predictions")
     return spark.read.parquet(f"{root}/gold/anomaly_predictions")
+
+
+def anomaly_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: test RMSE of the chosen predictor and of the per-file mean, the test rows and the choice."""
+    _, metrics = train_and_score(load_table(spark, data_dir, "series_lines"))
+    return metrics.select("chosen", "test_rows", "rmse_model", "rmse_baseline")
