@@ -337,7 +337,7 @@ def station_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.select("station", F.col("points").alias("days"), F.col("slope").alias("slope_c_per_day"))
 
 
-def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of clean readings per station and variable.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group
