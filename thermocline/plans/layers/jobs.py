@@ -29,11 +29,24 @@ LAYER_TABLES = [
 
 
 def refresh(spark: SparkSession, panel_lines: DataFrame, series_lines: DataFrame, root: str) -> None:
-    """Rebuild all seven tables under ``root``."""
-    panels.run_ingest(spark, panel_lines, root)
-    series.run_ingest(spark, series_lines, root)
-    panels.run_refine(spark, root)
-    series.run_refine(spark, root)
+    """Rebuild all seven tables under ``root``.
+
+    The emission and anomaly chains share no table until publishing, so they
+    are submitted from two threads and their Spark jobs run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def emissions() -> None:
+        panels.run_ingest(spark, panel_lines, root)
+        panels.run_refine(spark, root)
+
+    def anomalies() -> None:
+        series.run_ingest(spark, series_lines, root)
+        series.run_refine(spark, root)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(emissions), pool.submit(anomalies)]:
+            done.result()
     panels.run_publish(spark, root)
 
 

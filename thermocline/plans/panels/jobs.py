@@ -251,15 +251,11 @@ def refine_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and refine both datasets, then publish the analysis tables and country totals."""
-    from thermocline.plans.series.jobs import run_ingest as run_series_ingest
-    from thermocline.plans.series.jobs import run_refine as run_series_refine
+    from thermocline.plans.layers.jobs import refresh
 
     root = job_root(spark, "publish_country_totals")
-    run_ingest(spark, load_table(spark, data_dir, "panel_lines"), root)
-    run_refine(spark, root)
-    run_series_ingest(spark, load_table(spark, data_dir, "series_lines"), root)
-    run_series_refine(spark, root)
-    return run_publish(spark, root).select("Country", "Total_Emissions", "rank")
+    refresh(spark, load_table(spark, data_dir, "panel_lines"), load_table(spark, data_dir, "series_lines"), root)
+    return read_table(spark, root, "gold", "total_emissions_by_country").select("Country", "Total_Emissions", "rank")
 
 
 def top_emitters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
