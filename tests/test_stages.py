@@ -82,3 +82,22 @@ def test_crlf_files_parse_like_lf_files(spark, tmp_path):
     assert totals == {"2001": 12.5, "2002": 16.0, "2005": 0.0, "2006": 16.0}
     recs = stages.ingest_anomalies(spark, str(an))
     assert recs.count() == 7 and recs.where("Temperature_Anomaly IS NULL").count() == 3
+
+
+def test_degenerate_files(spark, tmp_path):
+    em, an = tmp_path / "em", tmp_path / "an"
+    em.mkdir()
+    an.mkdir()
+    # Made-up files: header only, no measure columns, metadata only, empty.
+    (em / "header_only.csv").write_text("preamble\n,A,B\n", encoding="utf-8")
+    (em / "no_measures.csv").write_text("preamble\n\n1990\n1991\n", encoding="utf-8")
+    (em / "one_line.csv").write_text("preamble\n,A\n2000,5\n", encoding="utf-8")
+    (em / "empty.csv").write_text("", encoding="utf-8")
+    (an / "meta_only.csv").write_text("# Title: T\n# Units: Kelvin\nDate,Anomaly\n", encoding="utf-8")
+    (an / "empty.csv").write_text("", encoding="utf-8")
+    wide = stages.ingest_emissions(spark, str(em))
+    assert [(r.source_file, r.Year, r.A) for r in wide.where(F.col("source_file") == "one_line.csv").collect()] == [
+        ("one_line.csv", "2000", 5.0)]
+    refined = stages.refine_emissions(wide).collect()
+    assert [(r.Year, r.Total_Emissions) for r in refined] == [("2000", 5.0)]
+    assert stages.ingest_anomalies(spark, str(an)).count() == 0
