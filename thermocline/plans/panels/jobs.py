@@ -26,7 +26,7 @@ from thermocline.functions.text import (
 )
 from thermocline.operators.analytics import rank_value, top_k
 from thermocline.operators.clean import drop_all_zero_rows, fill_nulls, sanitized_names
-from thermocline.operators.joins import spread
+from thermocline.operators.joins import bounded_broadcast, spread
 from thermocline.operators.reshape import row_total
 from thermocline.session import job_root
 from thermocline.sources.layers import read_table, write_table
@@ -276,7 +276,8 @@ def country_totals_long(lines: DataFrame, headers: DataFrame) -> DataFrame:
     pairs = kept.select(F.explode(F.arrays_zip("countries", "filled")).alias("p"))
     sums = pairs.groupBy(F.col("p.countries").alias("Country")).agg(F.sum("p.filled").alias("Total_Emissions"))
     names = headers.select(F.explode(F.slice("names", 2, F.size("names"))).alias("Country")).distinct()
-    return names.join(sums, on="Country", how="left").select(
+    # Both sides hold one row per column name (bounded by the naming vocabulary).
+    return names.join(bounded_broadcast(sums), on="Country", how="left").select(
         "Country", F.coalesce("Total_Emissions", F.lit(0.0)).alias("Total_Emissions"))
 
 
