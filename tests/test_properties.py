@@ -1,5 +1,6 @@
 """Properties: idempotent cleaning, consistent totals, partition-count independence."""
 
+import datetime as dt
 import string
 
 from hypothesis import HealthCheck, given, settings
@@ -87,3 +88,19 @@ def test_csv_cells_round_trip_python_csv_writer(spark, rows):
     got = {r.i: list(r.cells) for r in df.select("i", csv_cells(F.col("line")).alias("cells")).collect()}
     for i, (_, cells) in enumerate(lines):
         assert got[i] == cells
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2099, 12, 31)), min_size=1, max_size=30))
+def test_mixed_dates_round_trip(spark, days):
+    from thermocline.functions.dates import parse_mixed_date
+
+    months = ["jan", "FEB", "Mar", "apr", "May", "jun", "JUL", "aug", "Sep", "oct", "Nov", "DEC"]
+    texts = []
+    for d in days:
+        texts += [(d.isoformat(), d), (d.strftime("%d/%m/%Y"), d), (d.strftime("%Y/%m/%d"), d),
+                  (f"{d.day} {months[d.month - 1]} {d.year}", d), (d.strftime("%Y%m%d"), d),
+                  (f"{d.year}-{d.month:02d}-32", None), (f"31/02/{d.year}", None)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", parse_mixed_date(F.col("t")).alias("d")).collect()}
+    assert [got[i] for i in range(len(texts))] == [d for _, d in texts]
