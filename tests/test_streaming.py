@@ -123,3 +123,23 @@ def test_indicator_windows_close_with_the_watermark(spark, tmp_path):
     by_start = {r.window_start: r for r in rows}
     assert (by_start[t0 + dt.timedelta(hours=1)].readings, by_start[t0 + dt.timedelta(hours=1)].mean_value) == (1, 10.0)
     assert by_start[t0].readings in (2, 3)
+
+
+def test_late_data_counts(spark, tmp_path):
+    root = run(spark, tmp_path, lambda s, r, c: streams.start_late_data_counts(s, r, c))
+    got = {r.arrival_hour: (r.messages, r.invalid, r.redelivered, r.late)
+           for r in streams.late_data_counts(spark, root).collect()}
+    t0 = dt.datetime(2024, 1, 1)
+    h = dt.timedelta(hours=1)
+    # Hour 0: three readings and one broken payload.  Hour 2: the copy of reading 1
+    # (redelivered) and reading 5.  Hour 3: reading 4, two hours after it was observed.
+    # Hour 5: reading 6 and an empty payload.
+    assert got == {t0: (4, 1, 0, 0), t0 + 2 * h: (2, 0, 1, 0), t0 + 3 * h: (1, 0, 0, 1), t0 + 5 * h: (2, 1, 0, 0)}
+
+
+def test_latest_station_value(spark, tmp_path):
+    units = spark.createDataFrame(UNITS, "unit string, quantity string, base_unit string, scale double, offset double")
+    root = run(spark, tmp_path, lambda s, r, c: streams.start_latest_station_value(s, units, r, c))
+    got = {(r.station, r.variable): (r.reading_id, r.value_base) for r in streams.latest_values(spark, root).collect()}
+    # WS-1: reading 6 is the newest clean one; WS-2: reading 3 is implausible, so reading 5.
+    assert got == {("WS-1", "air_temp"): (6, 40.0), ("WS-2", "air_temp"): (5, 12.0)}
