@@ -143,3 +143,22 @@ def test_latest_station_value(spark, tmp_path):
     got = {(r.station, r.variable): (r.reading_id, r.value_base) for r in streams.latest_values(spark, root).collect()}
     # WS-1: reading 6 is the newest clean one; WS-2: reading 3 is implausible, so reading 5.
     assert got == {("WS-1", "air_temp"): (6, 40.0), ("WS-2", "air_temp"): (5, 12.0)}
+
+
+def test_series_file_stream_ingests_each_file_once(spark, tmp_path):
+    from tests.test_units import SERIES
+    from thermocline.streaming.series_files import ingested_series, start_series_file_ingest
+
+    watch, root, ckpt = tmp_path / "watch", str(tmp_path / "root"), str(tmp_path / "ckpt")
+    (watch / "a").mkdir(parents=True)
+    (watch / "a" / "s1.csv").write_text(SERIES + "\n", encoding="utf-8")
+    start_series_file_ingest(spark, str(watch), root, ckpt).awaitTermination()
+    (watch / "b").mkdir()
+    (watch / "b" / "s2.csv").write_text(SERIES.replace("2001", "1999") + "\n", encoding="utf-8")
+    start_series_file_ingest(spark, str(watch), root, ckpt).awaitTermination()
+    start_series_file_ingest(spark, str(watch), root, ckpt).awaitTermination()
+    rows = ingested_series(spark, root).collect()
+    per_file = {}
+    for r in rows:
+        per_file.setdefault(r.source_file, []).append(r.line_no)
+    assert {k: sorted(v) for k, v in per_file.items()} == {"a/s1.csv": list(range(6, 13)), "b/s2.csv": list(range(6, 13))}
