@@ -12,6 +12,8 @@ Packages:
 * ``sources``    input tables, landed files and the layered table store.
 * ``plans``      the jobs, one function per report or table.
 * ``streaming``  Structured Streaming versions of the feed and file jobs.
+* ``stages``     the bronze -> silver -> gold stages over folders of raw CSV files.
+* ``cli``        run any report from the command line.
 """
 
 __version__ = "0.1.0"
