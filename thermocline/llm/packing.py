@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -52,18 +53,19 @@ class WordEncoder:
         self._reset()
 
     def _reset(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.lengths = np.zeros(0, np.int64)
-        self.starts = np.zeros(0, np.int64)
+        self.known = np.zeros(0, np.uint64)  # sorted hashes of words; the next two tell where their ids are
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.slots.update(zip(hashes.tolist(), range(len(self.lengths), len(self.lengths) + len(found)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, *found])
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, at, hashes[order])
+        self.starts, self.lengths = np.insert(self.starts, at, starts[order]), np.insert(self.lengths, at, lengths[order])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of a string column, and the n + 1 borders of the texts in them."""
@@ -72,19 +74,21 @@ class WordEncoder:
         stops[1:] &= ALPHANUMERIC[data[:-1]]
         stops[:1] = False
         first, last, words = runs(NOT_SPACE[data], borders, stops)
+        if not len(first):
+            return np.zeros(0, np.uint32), np.zeros(len(borders), np.int64)
         codes, hashes = pd.factorize(span_hashes(data, first, last))
-        if len(self.slots) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self._reset()
-        missing = np.array([h not in self.slots for h in hashes.tolist()], bool)
+        missing = ~np.isin(hashes, self.known)
         if missing.any():
             where = np.empty(len(hashes), np.int64)
             where[codes[::-1]] = np.arange(len(codes))[::-1]
             raw = data.tobytes()
             self._learn(hashes[missing], [raw[first[i]:last[i]].decode() for i in where[missing]])
-        slot = np.fromiter((self.slots[h] for h in hashes.tolist()), np.int64, len(hashes))[codes] if len(codes) else np.zeros(0, np.int64)
-        lengths = self.lengths[slot]
+        word = np.searchsorted(self.known, hashes)[codes]
+        lengths = self.lengths[word]
         before = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.starts[slot] - before[:-1], lengths) + np.arange(before[-1])]
+        ids = self.ids[np.repeat(self.starts[word] - before[:-1], lengths) + np.arange(before[-1])]
         return ids, before[words]
 
 

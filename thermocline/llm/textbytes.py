@@ -117,7 +117,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix(out)
 
 
-def slices(texts: pa.Array, most_bytes: int = 8 * BLOCK_BYTES) -> list[tuple[int, int]]:
+def slices(texts: pa.Array, most_bytes: int = 2 * BLOCK_BYTES) -> list[tuple[int, int]]:
     """Row ranges of a column that hold about ``most_bytes`` of text each (one row at least)."""
     _, borders = text_bytes(texts)
     out, at = [], 0
