@@ -27,9 +27,8 @@ PERCENT = 75
 
 BANDS, BAND_BINS = 32, 5
 BINS = BANDS * BAND_BINS
-# Shares of equal bins: below the first, two texts at the threshold would be four
-# standard deviations off; above the second, so would two texts just under it.
-CLEARLY_APART, CLEARLY_CLOSE = 0.6, 0.9
+# Two texts at the threshold agree on a smaller share of bins only if they are four standard deviations off.
+CLEARLY_APART = 0.6
 # Larger buckets are divided by a second band on which documents agree.
 LARGE_BUCKET = 4096
 ID_HASHES = 1 << 20
@@ -112,66 +111,138 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(sketched, "doc bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>, bins binary")
 
 
-def bucket_pairs(docs: np.ndarray, bins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of one bucket whose full sets must be compared to find its groups.
+def alike_blocks(bins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row its number and the share of bins on which it agrees with every earlier row."""
+    block = max(1, (1 << 22) // (BINS * len(bins)))
+    for at in range(0, len(bins), block):
+        alike = (bins[at:at + block, None, :] == bins[None, :at + block, :]).mean(axis=2)
+        yield from ((at + i, shares[:at + i]) for i, shares in enumerate(alike))
 
-    Documents that are clearly close need one link to their group only; between
-    such groups every pair counts that isn't clearly apart.
+
+def nearest_pairs(docs: np.ndarray, bins: np.ndarray) -> list[tuple[int, int]]:
+    """Each document of a bucket with the most alike earlier one, if they aren't clearly apart."""
+    return [(int(docs[shares.argmax()]), int(docs[row])) for row, shares in alike_blocks(bins) if row and shares.max() >= CLEARLY_APART]
+
+
+def open_rows(bins: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which documents of a bucket have one of another group that isn't clearly apart."""
+    out = np.zeros(len(group), bool)
+    if (group != group[0]).any():
+        for row, shares in alike_blocks(bins):
+            other = (shares >= CLEARLY_APART) & (group[:row] != group[row])
+            out[:row] |= other
+            out[row] |= other.any()
+    return out
+
+
+def missing_links(docs: np.ndarray, bins: np.ndarray, group: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between the groups of a bucket, by the full sets of all pairs that aren't clearly apart.
+
+    One link joins two groups, so there are fewer links than documents.
+    """
+    links, group, sizes = [], group.copy(), np.array([len(x) for x in sets])
+    for row, shares in alike_blocks(bins):
+        other = np.flatnonzero((shares >= CLEARLY_APART) & (group[:row] != group[row]))
+        if not len(other):
+            continue
+        own, rest = sets[row], np.concatenate([sets[i] for i in other])
+        shared = np.add.reduceat(own[np.minimum(np.searchsorted(own, rest), len(own) - 1)] == rest, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
+        for i in other[100 * shared >= percent * (len(own) + sizes[other] - shared)]:
+            if group[i] != group[row]:
+                links.append((int(docs[i]), int(docs[row])))
+                group[group == group[i]] = group[row]
+    return links
+
+
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``doc`` and ``bins`` of all texts that agree with another one on a band.
+
+    ``texts`` has the sketches of different texts.  In buckets of more than
+    ``LARGE_BUCKET`` texts only those meet that agree on a second band as well.
     """
-    order = np.argsort(docs)
-    docs, bins = docs[order], bins[order]
-    group = np.arange(len(docs))
-    near = []
-    block = max(1, (1 << 22) // (BINS * len(docs)))
-    for at in range(0, len(docs), block):
-        rows = np.arange(at, min(at + block, len(docs)))
-        alike = (bins[rows, None, :] == bins[None, :, :]).mean(axis=2)
-        for row, shares in zip(rows.tolist(), alike, strict=True):
-            shares = shares[:row]
-            close = np.flatnonzero(shares >= CLEARLY_CLOSE)
-            groups, first = np.unique(group[close], return_index=True)
-            if len(groups):
-                yield docs[close[first]], np.full(len(groups), docs[row])
-                group[np.isin(group, groups)] = groups[0]
-                group[row] = groups[0]
-            unsure = np.flatnonzero((shares >= CLEARLY_APART) & (shares < CLEARLY_CLOSE))
-            near.append((unsure, np.full(len(unsure), row)))
-    one, two = (np.concatenate(x) for x in zip(*near, strict=True))
-    apart = group[one] != group[two]
-    yield docs[one[apart]], docs[two[apart]]
-
-
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different texts that may be near duplicates; ``texts`` has their sketches."""
     met = texts.select("doc", F.explode("bands").alias("bucket")).withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("size > 1")
     met = met.join(texts.select("doc", "bins", "bands"), "doc")
-    second = F.transform("bands", lambda other: F.xxhash64("bucket", other))
-    whole = met.where(F.col("size") <= LARGE_BUCKET).select("bucket", "doc", "bins")
-    large = met.where((F.col("size") > LARGE_BUCKET)).select(F.explode(F.filter(F.arrays_zip("bands", second.alias("second")), lambda x: x["bands"] != F.col("bucket"))).alias("x"), "doc", "bins")
-    buckets = whole.unionByName(large.select(F.col("x.second").alias("bucket"), "doc", "bins"))
+    second = F.transform(F.filter("bands", lambda other: other != F.col("bucket")), lambda other: F.xxhash64("bucket", other))
+    buckets = F.when(F.col("size") > LARGE_BUCKET, second).otherwise(F.array("bucket"))
+    return met.select(F.explode(buckets).alias("bucket"), "doc", "bins")
+
+
+def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket after the other, from batches sorted by bucket; single rows are left out."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        parts = [*held, *([] if batch is None else [batch])]
+        if not parts:
+            continue
+        rows = pa.Table.from_batches(parts)
+        bucket = rows["bucket"].to_numpy()
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        ends = np.append(starts[1:], len(bucket))
+        if batch is not None:  # the last bucket may go on
+            held = rows.slice(int(starts[-1])).to_batches()
+            starts, ends = starts[:-1], ends[:-1]
+        yield from (rows.slice(s, e - s) for s, e in zip(starts.tolist(), ends.tolist(), strict=True) if e - s > 1)
+
+
+def _bins(bucket: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def _links(found: Iterator[list[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+    """Different pairs, the smaller id first, in batches."""
+    pairs: set[tuple[int, int]] = set()
+    for some in chain(found, [None]):
+        pairs |= {(min(x), max(x)) for x in some or ()}
+        if pairs and (some is None or len(pairs) >= 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*sorted(pairs), strict=True)], names=["a", "b"])
+            pairs.clear()
+
+
+def by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("doc"))
+
+
+def likely_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts that are probably linked, at most one per text and bucket."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in chain(batches, [None]):
-            parts = [*held, *([] if batch is None else [batch])]
-            if not parts:
-                continue
-            rows = pa.Table.from_batches(parts)
-            bucket = rows["bucket"].to_numpy()
-            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
-            ends = np.append(starts[1:], len(bucket))
-            if batch is not None and len(starts):  # the last bucket may go on
-                held = rows.slice(int(starts[-1])).to_batches()
-                starts, ends = starts[:-1], ends[:-1]
-            docs = rows["doc"].to_numpy()
-            bins = np.frombuffer(b"".join(rows["bins"].slice(0, int(ends[-1]) if len(ends) else 0).to_pylist()), np.uint8).reshape(-1, BINS)
-            found = [pair for s, e in zip(starts.tolist(), ends.tolist(), strict=True) if e - s > 1 for pair in bucket_pairs(docs[s:e], bins[s:e])]
-            if found:
-                a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-                different = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(different[:, 0]), pa.array(different[:, 1])], names=["a", "b"])
-
-    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(paired, "a bigint, b bigint").distinct()
+        yield from _links(nearest_pairs(x["doc"].to_numpy(), _bins(x)) for x in each_bucket(batches))
+
+    return by_bucket(buckets).mapInArrow(paired, "a bigint, b bigint").distinct()
+
+
+def remaining_links(buckets: DataFrame, groups: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The links that join groups further, after all pairs in the buckets that may hold one are compared.
+
+    ``groups`` has the smallest id of each ``doc``'s group; other texts are alone.
+    The full sets are read for those texts only that such a pair is about.
+    """
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in each_bucket(batches):
+            yield from bucket.filter(pa.array(open_rows(_bins(bucket), bucket["smallest"].to_numpy()))).to_batches()
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array([x.tobytes() for x in shingle_sets(batch.column("text"))], pa.binary())], names=["doc", "shingles"])
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _links(missing_links(x["doc"].to_numpy(), _bins(x), x["smallest"].to_numpy(), [np.frombuffer(s, np.uint64) for s in x["shingles"].to_pylist()], percent)
+                          for x in each_bucket(batches))
+
+    rows = buckets.join(groups, "doc", "left").select("bucket", "doc", F.coalesce("smallest", "doc").alias("smallest"), "bins")
+    rows = stored(by_bucket(rows).mapInArrow(opened, rows.schema), "open")
+    full = texts_of(rows.select("doc"), docs).join(rows.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).mapInArrow(sets, "doc bigint, shingles binary")
+    return by_bucket(rows.join(full, "doc")).select(*rows.columns, "shingles").mapInArrow(linked, "a bigint, b bigint").distinct()
+
+
+def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc`` and ``text`` of the wanted ids and of few others.
+
+    The hashes of the wanted ids are broadcast; there can't be more than ``ID_HASHES``.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(ID_HASHES)).alias("place")
+    return docs.select("doc", "text", place).join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi").select("doc", "text")
 
 
 def near_duplicates(one: pa.Array, two: pa.Array, percent: int = PERCENT) -> np.ndarray:
@@ -184,14 +255,8 @@ def near_duplicates(one: pa.Array, two: pa.Array, percent: int = PERCENT) -> np.
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs whose texts in ``docs`` (``doc``, ``text``) are near duplicates.
-
-    Only texts whose hashed id occurs in a pair are shuffled; the list of those
-    hashes is broadcast and can't outgrow ``ID_HASHES`` numbers.
-    """
-    place = F.pmod(F.xxhash64("doc"), F.lit(ID_HASHES)).alias("place")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(place).distinct()
-    texts = docs.select("doc", "text", place).join(F.broadcast(wanted), "place", "left_semi")
+    """The pairs whose texts in ``docs`` (``doc``, ``text``) are near duplicates."""
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), docs)
     both = pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,8 +301,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_column: st
     same = known.where("n_shingles > 0 and doc is not null").groupBy("set_1", "set_2").agg(F.min("doc").alias("first"))
     same = stored(same, "texts")
     texts = known.join(same, ["set_1", "set_2"]).where("doc = first").dropDuplicates(["doc"]).select("doc", "bands", "bins")
-    pairs = stored(candidate_pairs(texts), "pairs")
-    groups = smallest_reachable(confirmed(pairs, named.where("doc is not null"), percent))
+    buckets = stored(shared_buckets(texts), "buckets")
+    readable = named.where("doc is not null")
+    links = stored(confirmed(stored(likely_pairs(buckets), "pairs"), readable, percent), "confirmed")
+    more = remaining_links(buckets, smallest_reachable(links), readable, percent)
+    groups = smallest_reachable(links.unionByName(more))
     found = known.select("doc", "n_shingles", "set_1", "set_2").join(same, ["set_1", "set_2"], "left").withColumn("first", F.when(F.col("doc").isNotNull(), F.coalesce("first", "doc")))
     found = found.join(groups.withColumnRenamed("doc", "first"), "first", "left").withColumn("component_id", F.coalesce("smallest", "first"))
     return found.select(F.col("doc").alias("doc_id"), "n_shingles", "component_id", (F.col("doc").isNull() | (F.col("doc") == F.col("component_id"))).alias("kept"))
