@@ -69,13 +69,17 @@ def random_strings(count: int = RANDOM_SAMPLES, seed: int = 0) -> list[str]:
 def ordinary_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, text_column: str = "text") -> list[str]:
     """Samples labelled ordinary: words and identifiers of eight letters or more from a fixed sample of texts.
 
-    Whole texts are picked by hash; each contributes its hundred longest words, so
-    the sample is bounded.
+    Texts are picked by their hashes, copies once; each contributes its hundred
+    longest words, so the sample is bounded and no text reaches the driver.
     """
     word = F.regexp_extract_all(F.col(text_column), F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?:[_-][A-Za-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
     longest = F.slice(F.reverse(F.array_sort(F.transform(F.filter(F.array_distinct(word), lambda x: F.length(x) >= 8), lambda x: F.struct(F.length(x).alias("n"), x.alias("x"))))), 1, 100)
-    picked = docs.select(text_column).where(F.col(text_column).isNotNull()).orderBy(F.xxhash64(text_column)).limit(documents)
-    return [x for row in picked.select(longest["x"].alias("words")).collect() for x in row.words or ()]
+    hashed = docs.where(F.col(text_column).isNotNull()).select(F.xxhash64(text_column).alias("place"), text_column)
+    last = hashed.select("place").distinct().orderBy("place").limit(documents).agg(F.max("place")).first()[0]
+    if last is None:
+        return []
+    picked = hashed.where(F.col("place") <= last).select("place", longest["x"].alias("words")).groupBy("place").agg(F.first("words").alias("words"))
+    return [x for row in picked.orderBy("place").collect() for x in row.words]
 
 
 def scan(text: str, ratios: np.ndarray, long_tokens: bool = True) -> list[tuple[str, int, int]]:

@@ -24,6 +24,7 @@ from thermocline.llm.storage import scratch_folder, stored
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
 LEVEL = 3
+FRAMES_PER_TASK = 16
 
 SKIPPABLE_FRAME = 0x184D2A5E
 SEEK_TABLE = 0x8F92EAB1
@@ -209,8 +210,8 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
                     rows.append(row)
                 yield _rows(rows, RECORD)
 
-    places = bundles.select("bundle").distinct().mapInArrow(listed, "bundle string, start bigint, length bigint")
-    return places.repartition("bundle", "start").mapInArrow(parsed, RECORD)
+    places = stored(bundles.select("bundle").distinct().mapInArrow(listed, "bundle string, start bigint, length bigint"), "frames")
+    return places.repartition(places.count() // FRAMES_PER_TASK + 1, "bundle", "start").mapInArrow(parsed, RECORD)
 
 
 def archived(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> DataFrame:
