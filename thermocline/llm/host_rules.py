@@ -17,6 +17,8 @@ MIN_WORDS = 50
 REPEATED_PERCENT = 50
 # A host is rejected if it fails a rule at more than this shrunken rate.
 REJECTED_FROM = 0.5
+# The prior counts as so many documents at least, so a few can't condemn their host.
+PRIOR_DOCUMENTS = 10.0
 
 # A document fails a host-level rule if its condition holds.
 RULES = {
@@ -71,7 +73,7 @@ def host_verdicts(documents: DataFrame, host_column: str = "source") -> DataFram
 
     def rate(name: str) -> Column:
         mean, variance = F.col(f"{name}_mean"), F.col(f"{name}_variance")
-        weight = F.when(variance > 1e-12, F.greatest(mean * (1 - mean) / F.greatest(variance, F.lit(1e-12)) - 1, F.lit(1.0))).otherwise(F.col("all_documents"))
+        weight = F.when(variance > 1e-12, F.greatest(mean * (1 - mean) / F.greatest(variance, F.lit(1e-12)) - 1, F.lit(PRIOR_DOCUMENTS))).otherwise(F.col("all_documents"))
         return (F.col(name) + mean * weight) / (F.col("documents") + weight)
 
     rates = joined.select(host_column, "documents", *(rate(name).alias(name) for name in RULES))

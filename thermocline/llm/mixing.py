@@ -52,13 +52,14 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     """
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
     weighed = sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), turn + 1)).withColumn("cap", F.col("source_size") * float(most))
-    # In rising order of cap per weight, a source is capped if an equal level for all that follow exceeds it.
+    # In rising order of cap per weight, a source is capped if an equal level for all that follow exceeds it;
+    # the first that isn't has the level of all the others, and later levels only fall.
     order = Window.orderBy(F.col("cap") / F.col("weight"), F.asc_nulls_last("source"))
     earlier, everything = order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     level = (F.sum("source_size").over(everything) * float(share) - F.coalesce(F.sum("cap").over(earlier), F.lit(0.0))) \
         / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0)))
     levelled = weighed.withColumn("level", level)
-    open_level = F.min(F.when(F.col("cap") > F.col("level") * F.col("weight"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)["level"]
+    open_level = F.max(F.when(F.col("cap") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
     target = F.least(F.col("cap"), F.coalesce(open_level * F.col("weight"), F.col("cap")))
     return levelled.select("source", "source_size", target.alias("target"))
 

@@ -30,7 +30,7 @@ TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 TOKEN_LENGTH = 20
 # A secret's log-likelihood ratio per character, at least.
-RANDOM_FROM = 0.5
+RANDOM_FROM = 0.3
 
 # The identifiers' model learns from the long words of so many documents at most.
 SAMPLE_DOCUMENTS = 2000

@@ -154,7 +154,8 @@ def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
         yield pa.RecordBatch.from_arrays([pa.array([None if model.weights is None else model.weights.tobytes()], pa.binary()),
                                           pa.array([model.offset])], names=["weights", "offset"])
 
-    weights, offset = sample.repartition(1).mapInArrow(fitted, "weights binary, offset double").first()
+    fitted_model = sample.repartition(1).mapInArrow(fitted, "weights binary, offset double").first()
+    weights, offset = fitted_model or (None, 0.0)  # an empty sample starts no task
     return Model(None if weights is None else np.frombuffer(bytes(weights), np.float32), offset)
 
 
