@@ -61,14 +61,26 @@ def test_upsert_resumes_a_stopped_merge(spark, data_dir, duck, tmp_path):
     jobs.upsert_monthly_deliveries(spark, early, codes, root)
     # A stop after staging the next month but before replacing its partitions.
     nxt = months[len(months) // 2 + 1]
-    keyed = jobs.keyed_facts(facts, codes).where(F.date_format("loaded_at", "yyyy-MM") == nxt)
+    delivery = facts.where(F.date_format("loaded_at", "yyyy-MM") == nxt)
+    known = (nxt, *delivery.agg(F.count(F.lit(1)), F.unix_micros(F.max("loaded_at"))).first())
+    keyed = jobs.keyed_facts(delivery, codes)
     staged = jobs.latest_per_key(keyed).select(*(jobs.KEY + [c for c in jobs.FACT_COLUMNS
                                                             if c not in ("dataset_id", "year")]))
     stored = spark.read.parquet(f"{root}/silver/emission_records")
     jobs.merge_delivery(stored.select(*staged.columns), staged).write.mode("overwrite").parquet(
-        f"{root}/silver/_staging_emission_records/{nxt}")
-    jobs.log_delivery_state(spark, f"{root}/silver/emission_records_merge_log", nxt, "staged")
+        f"{root}/silver/_staging_emission_records/{'-'.join(map(str, known))}")
+    jobs.log_delivery_state(spark, f"{root}/silver/emission_records_merge_log", known, "staged")
     final = jobs.upsert_monthly_deliveries(spark, facts, codes, root).select(*jobs.FACT_COLUMNS)
     assert_same_rows(final, duck, sql.DEDUP_EMISSION_RECORDS_SQL)
     again = jobs.upsert_monthly_deliveries(spark, facts, codes, root).select(*jobs.FACT_COLUMNS)
-    assert again.count() == final.count()
+    assert_same_rows(again, duck, sql.DEDUP_EMISSION_RECORDS_SQL)
+
+
+def test_upsert_takes_the_rest_of_an_unfinished_month(spark, data_dir, duck, tmp_path):
+    from thermocline.sources.tables import load_table
+
+    facts, codes = (load_table(spark, data_dir, name) for name in ("emission_facts", "country_codes"))
+    root = str(tmp_path / "lake")
+    jobs.upsert_monthly_deliveries(spark, facts.where("dayofmonth(loaded_at) <= 14"), codes, root)
+    final = jobs.upsert_monthly_deliveries(spark, facts, codes, root).select(*jobs.FACT_COLUMNS)
+    assert_same_rows(final, duck, sql.DEDUP_EMISSION_RECORDS_SQL)

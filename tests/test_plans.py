@@ -32,10 +32,17 @@ def test_first_copy_aggregates_map_side(spark, data_dir):
 
 
 def test_feed_scan_reads_needed_columns_only(spark, data_dir):
-    p = plan(feed.read_json_feed(spark, data_dir))
+    p = plan(feed.dedup_feed_readings(spark, data_dir))
     assert "msg_key" not in p.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_emission_reports_leave_free_text_in_the_table(spark, data_dir):
+    for report in (facts.regional_rollup, facts.emissions_by_sector, facts.forecast_emission_trend):
+        scans = [x.split("\n")[0] for x in plan(report(spark, data_dir)).split("ReadSchema:")[1:]]
+        assert any("record_id" in x for x in scans)
+        assert not any(name in x for x in scans for name in ("notes", "gas", "provider"))
+
+
 def test_header_scan_pushes_line_filter(spark, data_dir):
     p = plan(panels.sanitize_panel_headers(spark, data_dir))
     assert "EqualTo(line_no,2)" in p

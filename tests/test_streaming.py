@@ -46,10 +46,35 @@ def batches():
     return [first, second, third]
 
 
-def run(spark, tmp_path, starter):
+def test_older_arrivals_in_a_later_file_count(spark, tmp_path):
+    t0, m = dt.datetime(2024, 1, 1), dt.timedelta(minutes=1)
+    # Partition 1 lags behind partition 0: a new reading and an earlier copy of reading 1 come with the second file.
+    files = [
+        [(0, 0, "WS-1", reading(1, "ws-1", t0, 41.0), t0 + 9 * m), (0, 1, "WS-1", reading(2, "ws-1", t0 + m, 36.0), t0 + 10 * m)],
+        [(1, 0, "WS-1", reading(3, "ws-1", t0 + m, 38.0), t0 + 4 * m), (1, 1, "WS-1", reading(1, "ws-1", t0, 12.0), t0 + 5 * m)],
+        [(0, 2, "WS-1", reading(2, "ws-1", t0 + m, 36.0), t0 + 20 * m)],
+    ]
+    units = spark.createDataFrame(UNITS, "unit string, quantity string, base_unit string, scale double, offset double")
+    starters = {
+        "silver": streams.start_feed_to_silver,
+        "means": lambda s, r, c: streams.start_station_window_means(s, units, r, c),
+        "alerts": lambda s, r, c: streams.start_threshold_alerts(s, units, r, c),
+        "counts": streams.start_late_data_counts,
+    }
+    for name, starter in starters.items():
+        (tmp_path / name).mkdir()
+        run(spark, tmp_path / name, starter, files)
+    root = {name: str(tmp_path / name / "root") for name in starters}
+    assert {r.reading_id: r.value for r in streams.silver_readings(spark, root["silver"]).collect()} == {1: 12.0, 2: 36.0, 3: 38.0}
+    assert [(r.mean_value, r.readings) for r in streams.window_means(spark, root["means"]).collect()] == [((12.0 + 36.0 + 38.0) / 3, 3)]
+    assert sorted(r.reading_id for r in streams.alerts_table(spark, root["alerts"]).collect()) == [2, 3]
+    assert [(r.messages, r.redelivered) for r in streams.late_data_counts(spark, root["counts"]).collect()] == [(5, 2)]
+
+
+def run(spark, tmp_path, starter, files=None):
     watch, root, ckpt = str(tmp_path / "watch"), str(tmp_path / "root"), str(tmp_path / "ckpt")
     os.makedirs(watch)
-    for i, rows in enumerate(batches()):
+    for i, rows in enumerate(files or batches()):
         land(spark, watch, rows, i)
         started = starter(streams.feed_stream(spark, watch), root, ckpt)
         for query in started if isinstance(started, list) else [started]:

@@ -14,7 +14,7 @@ def rank_value(col) -> Column:
     independent of how the work was partitioned.
     """
     col = F.col(col) if isinstance(col, str) else col
-    return F.format_string("%.11e", col).cast("double")
+    return F.when(col.isNotNull(), F.format_string("%.11e", col)).try_cast("double")
 
 
 def global_mean(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -48,12 +48,12 @@ def sort_by_measure(df: DataFrame, key: str, measure: str) -> DataFrame:
 
 
 def top_k(df: DataFrame, key: str, measure: str, k: int = 10, rank: str | None = "rank") -> DataFrame:
-    """The ``k`` rows with the largest measure, ties by key, numbered from 1.
+    """The ``k`` rows with the largest measure, ties by key, numbered from 1. Null/NaN ignored.
 
     ``limit`` over ``orderBy`` becomes a per-partition top-k; the rank is
     then numbered on at most ``k`` rows.
     """
-    top = df.orderBy(rank_value(measure).desc(), F.col(key).asc()).limit(k)
+    top = _valid(df, measure).orderBy(rank_value(measure).desc(), F.col(key).asc()).limit(k)
     if rank is None:
         return top
     w = Window.orderBy(rank_value(measure).desc(), F.col(key).asc())

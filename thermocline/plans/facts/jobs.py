@@ -89,6 +89,15 @@ def deduplicated(facts: DataFrame, codes: DataFrame) -> DataFrame:
     return latest_per_key(keyed_facts(facts, codes))
 
 
+def latest_values(facts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Code, value and unit of every emission key's latest revision.
+
+    Reads and shuffles only what that takes; free text stays in the table.
+    """
+    needed = facts.select("dataset_id", "country_label", "year", "sector", "revision", "loaded_at", "record_id", "value", "unit")
+    return latest_per_key(keyed_facts(needed, codes).select(*KEY, "code", "value", "unit", "revision", "loaded_at", "record_id"))
+
+
 def mtco2_factors(unit_factors: DataFrame) -> DataFrame:
     return unit_factors.where(F.col("base_unit") == BASE_UNIT).select("unit", "scale", "offset")
 
@@ -109,7 +118,7 @@ def canonical_sector(sector_key) -> F.Column:
 
 def star_facts(facts: DataFrame, codes: DataFrame, unit_factors: DataFrame) -> DataFrame:
     """Fact rows: resolved code, year present, a usable MtCO2 value, canonical sector."""
-    dedup = with_mtco2(deduplicated(facts, codes), unit_factors)
+    dedup = with_mtco2(latest_values(facts, codes), unit_factors)
     v = F.col("value_mtco2")
     usable = dedup.where(F.col("code").isNotNull() & F.col("year").isNotNull() & v.isNotNull() & ~F.isnan(v))
     return usable.select("code", "year", canonical_sector(F.col("sector_key")).alias("sector"), "dataset_id",
@@ -175,7 +184,7 @@ def standardize_emission_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emissions_by_sector_from(facts, codes, units) -> DataFrame:
-    dedup = with_mtco2(deduplicated(facts, codes), units)
+    dedup = with_mtco2(latest_values(facts, codes), units)
     v = F.col("value_mtco2")
     rows = dedup.where(F.col("year").isNotNull() & v.isNotNull() & ~F.isnan(v)).withColumn(
         "sector_name", canonical_sector(F.col("sector_key"))).where(F.col("sector_name").isNotNull())
@@ -360,35 +369,46 @@ def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: Data
     staging folder.  ``merged``: those year partitions of the table have been
     replaced from the staging folder (dynamic overwrite).  A resumed run skips
     merged months and finishes staged ones from their staging folder, so a stop
-    at any point never loses or doubles a row; re-merging changes nothing.
+    at any point never loses or doubles a row.  The log also holds each month's
+    row count and latest ``loaded_at``: a month that has grown since is merged
+    again, which leaves rows that are already there as they are.
     """
-    keyed = keyed_facts(facts, codes).withColumn(
-        "delivery", F.date_format(utc_day(F.col("loaded_at")), "yyyy-MM"))
     log_path = table_path(root, "silver", f"{table}_merge_log")
     data_path = table_path(root, "silver", table)
-    months = [r["delivery"] for r in keyed.select("delivery").distinct().orderBy("delivery").collect()]
+    delivered = facts.groupBy(F.date_format(utc_day(F.col("loaded_at")), "yyyy-MM").alias("delivery")).agg(
+        F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("loaded_at")).alias("latest"))
     log = read_if_exists(spark, log_path)
     states = {} if log is None else {
-        (r["delivery"], r["state"]) for r in log.select("delivery", "state").distinct().collect()}
+        tuple(r) for r in log.select("delivery", "rows", "latest", "state").distinct().collect()}
     columns = KEY + [c for c in FACT_COLUMNS if c not in ("dataset_id", "year")]
-    for month in months:
-        if (month, "merged") in states:
+    for month, rows, latest in delivered.orderBy("delivery").collect():
+        known = (month, rows, latest)
+        if (*known, "merged") in states:
             continue
-        staging = f"{root.rstrip('/')}/silver/_staging_{table}/{month}"
-        if (month, "staged") not in states:
-            delivery = latest_per_key(keyed.where(F.col("delivery") == month).drop("delivery")).select(*columns)
+        staging = f"{root.rstrip('/')}/silver/_staging_{table}/{month}-{rows}-{latest}"
+        if (*known, "staged") not in states:
+            delivery = latest_per_key(keyed_facts(facts.where(_loaded_in(month)), codes)).select(*columns)
             years = [r["year"] for r in delivery.select("year").distinct().collect()]
             stored = _stored_years(spark, data_path, years, delivery.schema)
             merge_delivery(stored.select(*columns), delivery).write.mode("overwrite").parquet(staging)
-            log_delivery_state(spark, log_path, month, "staged")
+            log_delivery_state(spark, log_path, known, "staged")
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(data_path))
-        log_delivery_state(spark, log_path, month, "merged")
+        log_delivery_state(spark, log_path, known, "merged")
     return spark.read.parquet(data_path)
 
 
-def log_delivery_state(spark: SparkSession, log_path: str, month: str, state: str) -> None:
-    spark.createDataFrame([(month, state)], "delivery string, state string").write.mode("append").parquet(log_path)
+def _loaded_in(month: str) -> F.Column:
+    """Rows loaded in a UTC month ``yyyy-MM``, as a range that the scan can skip files by."""
+    year, number = map(int, month.split("-"))
+    following = f"{year + number // 12:04}-{number % 12 + 1:02}"
+    first, end = (F.lit(f"{x}-01T00:00:00Z").cast("timestamp") for x in (month, following))
+    return (F.col("loaded_at") >= first) & (F.col("loaded_at") < end)
+
+
+def log_delivery_state(spark: SparkSession, log_path: str, delivery: tuple[str, int, int], state: str) -> None:
+    """``delivery``: month, row count and latest ``loaded_at`` in microseconds."""
+    spark.createDataFrame([(*delivery, state)], "delivery string, rows bigint, latest bigint, state string").write.mode("append").parquet(log_path)
 
 
 def _stored_years(spark: SparkSession, data_path: str, years: list, schema) -> DataFrame:

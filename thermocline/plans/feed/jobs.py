@@ -38,11 +38,11 @@ PLAUSIBLE_RANGES = {
 }
 
 # Declared schema of a reading payload.  Fields are read as variants so that
-# their JSON types can be checked; anything that is not one JSON object lands
-# in the corrupt-record column.
+# their JSON types can be checked.  The payload is read as the only element of
+# an array, so text after the object or a second object makes it unreadable.
 PAYLOAD_SCHEMA = ("reading_id variant, station variant, observed_at variant, variable variant, "
-                  "value variant, unit variant, qc variant, _corrupt_record string")
-PAYLOAD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+                  "value variant, unit variant, qc variant")
+PAYLOAD_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_TYPES_PREFIX = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
@@ -80,8 +80,9 @@ def declared_payloads(feed: DataFrame, *keep: str) -> DataFrame:
     The parse sits in a generator (a one-element explode) so that filters on
     its fields are not pushed beneath it and repeated for every field.
     """
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, PAYLOAD_OPTIONS)
-    return feed.select(*keep, F.explode(F.array(parsed)).alias("j"))
+    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{PAYLOAD_SCHEMA.replace(' variant', ': variant')}>>", PAYLOAD_OPTIONS)
+    read = feed.select(*keep, F.explode(F.array(parsed)).alias("objects"))
+    return read.select(*keep, F.when(F.size("objects") == 1, F.get("objects", F.lit(0))).alias("j"))
 
 
 def classify_messages(feed: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def classify_messages(feed: DataFrame) -> DataFrame:
     payload = F.col("payload")
     parsed = declared_payloads(feed, "partition", "msg_offset", "broker_ts", "payload").select(
         "partition", "msg_offset", "broker_ts", "payload",
-        (F.col("j").isNull() | F.col("j._corrupt_record").isNotNull()).alias("malformed"),
+        F.col("j").isNull().alias("malformed"),
         F.col("j.reading_id").alias("f_rid"),
         F.col("j.station").alias("f_station"),
         F.col("j.observed_at").alias("f_obs"),
@@ -151,14 +152,17 @@ def first_copies(readings: DataFrame) -> DataFrame:
     return best.select("reading_id", *[F.col("b.row").getField(c).alias(c) for c in others]).select(*READING_COLUMNS)
 
 
-def to_base_units(readings: DataFrame, unit_factors: DataFrame) -> DataFrame:
-    """``value_base = value * scale + offset`` and its base unit; unknown units give null."""
+def to_base_units(readings: DataFrame, unit_factors: DataFrame, *keep: str) -> DataFrame:
+    """``value_base = value * scale + offset`` and its base unit; unknown units give null.
+
+    ``keep`` names further columns to hand on.
+    """
     factors = unit_factors.select("unit", "scale", "offset", "base_unit")
     joined = readings.join(bounded_broadcast(factors), on="unit", how="left")
     return joined.select(
         "reading_id", "station", "observed_at", "variable", "qc",
         (F.col("value") * F.col("scale") + F.col("offset")).alias("value_base"), "base_unit",
-        "broker_ts",
+        "broker_ts", *keep,
     )
 
 
@@ -205,7 +209,8 @@ def write_checked_messages(feed: DataFrame, root: str) -> str:
     classified = classify_messages(feed)
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     path = f"{root.rstrip('/')}/silver/feed_checked"
-    classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    classified.withColumns({"status": status, "payload": payload}).write.mode("overwrite").partitionBy("status").parquet(path)
     return path
 
 
