@@ -13,6 +13,7 @@ REPORTS = [
     "emissions_by_sector",
     "sector_share_by_year",
     "star_schema_facts",
+    "consensus_emissions",
     "regional_rollup",
     "country_rank_per_year",
     "cumulative_emissions",

@@ -14,6 +14,7 @@ REPORTS = [
     "top_emitters",
     "emissions_trend",
     "panel_quality_scorecard",
+    "interpolate_emission_gaps",
 ]
 
 

@@ -21,6 +21,7 @@ REPORTS = [
     "standardize_anomaly_units",
     "forecast_anomaly_trend",
     "series_coverage_report",
+    "warm_month_streaks",
 ]
 
 

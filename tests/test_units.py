@@ -16,12 +16,15 @@ from thermocline.operators.reshape import row_total
 from thermocline.operators.timeseries import gaps_longer_than, trailing_mean, with_previous
 from thermocline.plans.feed.jobs import classify_messages
 from thermocline.plans.panels.jobs import (
+    country_totals,
     country_totals_long,
     emission_values,
     line_values,
     panel_headers,
     refine_wide,
     refined_totals,
+    run_ingest,
+    run_refine,
     wide_emissions,
 )
 from thermocline.plans.series.jobs import anomaly_records, observed, yearly_means, zero_filled
@@ -87,6 +90,23 @@ def test_wide_refine_matches_long_refine(spark):
     assert refined == {r.Year: r.Total_Emissions for r in refined_totals(per_line).collect()}
 
 
+def test_country_totals_keep_exact_names(spark, tmp_path):
+    # Made-up files: names that differ by case alone, and a country named like the line total.
+    lines = lines_df(spark, "x\n,World,Total_Emissions\n2001,7,100", "a.csv").union(lines_df(spark, "x\n,world\n2001,5", "b.csv"))
+    run_ingest(spark, lines, str(tmp_path))
+    gold = run_refine(spark, str(tmp_path))
+    assert {r.source_file: r.Total_Emissions for r in gold.collect()} == {"a.csv": 107.0, "b.csv": 5.0}
+    wide = {r.Country: r.Total_Emissions for r in country_totals(gold).collect()}
+    assert wide == {"World": 7.0, "world": 5.0, "Total_Emissions": 100.0}
+    assert wide == {r.Country: r.Total_Emissions for r in country_totals_long(line_values(lines), panel_headers(lines)).collect()}
+
+
+def test_panels_without_countries_refine_to_nothing(spark, tmp_path):
+    run_ingest(spark, lines_df(spark, "x\nYear\n2001", "a.csv"), str(tmp_path))
+    gold = run_refine(spark, str(tmp_path))
+    assert (gold.count(), country_totals(gold).count()) == (0, 0)
+
+
 def test_header_collisions_and_blanks(spark):
     lines = lines_df(spark, 'x\n,A.B,a-b,,Year,"a_b"\n1,1,2,3,4,5', "b.csv")
     names = panel_headers(lines).first()["names"]
@@ -235,6 +255,26 @@ def test_read_csv_skips_lines_per_file(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), skip=5).count() == 12
 
 
+def test_read_csv_quoted_commas_and_windows_line_ends(spark, tmp_path):
+    from thermocline.sources.formats import csv_column_report, read_csv
+
+    text = 'made up\r\nYear,"Isle, East",Anomaly\r\n2001,1.5,"a, b"\r\n2002, ,\r\n'
+    (tmp_path / "q.csv").write_bytes(text.encode())
+    rows = read_csv(spark, str(tmp_path), skip=1)
+    assert dict(rows.dtypes) == {"Year": "int", "Isle, East": "double", "Anomaly": "string"}
+    assert sorted(r.Anomaly or "" for r in rows.collect()) == ["", "a, b"]
+    report = csv_column_report(read_lines(spark, str(tmp_path)).withColumnRenamed("file_path", "source_file"), 1)
+    assert sorted(tuple(r)[1:] for r in report.collect()) == [
+        (0, "Year", "integer", 2, 0), (1, "Isle, East", "double", 2, 1), (2, "Anomaly", "string", 2, 1)]
+
+
+def test_cluster_sessions_need_a_shared_folder():
+    from thermocline.session import private_folder
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        private_folder("yarn")
+
+
 def test_read_csv_comment_lines(spark, tmp_path):
     from thermocline.sources.formats import read_csv
 

@@ -197,6 +197,14 @@ def emissions_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return emissions_by_sector_from(*_inputs(spark, data_dir))
 
 
+def consensus_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code, year and sector the median over all datasets, with their range and count."""
+    value = F.col("value_mtco2")
+    return star_facts(*_inputs(spark, data_dir)).groupBy("code", "year", "sector").agg(
+        F.median(value).alias("consensus_mtco2"), F.min(value).alias("lowest_mtco2"), F.max(value).alias("highest_mtco2"),
+        F.count(value).alias("datasets"))
+
+
 def sector_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's share of the year's total (null when the total is 0)."""
     by_sector = emissions_by_sector(spark, data_dir)

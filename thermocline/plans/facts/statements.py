@@ -91,6 +91,12 @@ STAR_SCHEMA_FACTS_SQL = _WITH + """
 SELECT code, year, sector, dataset_id, value_mtco2 FROM star
 """
 
+CONSENSUS_EMISSIONS_SQL = _WITH + """
+SELECT code, year, sector, median(value_mtco2) AS consensus_mtco2, min(value_mtco2) AS lowest_mtco2,
+       max(value_mtco2) AS highest_mtco2, count(*) AS datasets
+FROM star GROUP BY code, year, sector
+"""
+
 REGIONAL_ROLLUP_SQL = _WITH + """
 SELECT year, level, name, total_mtco2, facts FROM rollup_rows
 """

@@ -33,6 +33,8 @@ from thermocline.sources.layers import read_table, write_table
 from thermocline.sources.tables import load_table
 
 KEY_COLUMNS = ["source_file", "line_no", "Year"]
+TOTAL_COLUMN = "Total_Emissions"
+COUNTRY_KEY = "country"  # column metadata of the wide tables
 HEADER_LINE = 2
 
 
@@ -149,6 +151,10 @@ def wide_emissions(lines: DataFrame, countries: list[str], headers: DataFrame |
     Each file's measure names are aligned with the global column list once
     per file (a one-row-per-file table); each line then gathers its values
     through that alignment.  A projection of :func:`line_values`: no shuffle.
+
+    Parquet columns can't differ by case alone, so a column may get a suffix;
+    its metadata keeps the exact country name.  ``Total_Emissions`` stays free
+    for the line total.
     """
     per_file = (headers.select("source_file", F.slice("names", 2, F.size("names") - 1).alias("countries"))
                 if headers is not None else lines.select("source_file", "countries").dropDuplicates(["source_file"]))
@@ -158,25 +164,34 @@ def wide_emissions(lines: DataFrame, countries: list[str], headers: DataFrame |
     gathered = lines.join(aligned, on="source_file").select(
         *KEY_COLUMNS,
         F.transform("slots", lambda p: F.when(p > 0, F.try_element_at("values", p.cast("int")))).alias("row"))
-    wide = gathered.select(*KEY_COLUMNS, *[F.col("row")[i].alias(c) for i, c in enumerate(countries)])
-    return wide.toDF(*sanitized_names(KEY_COLUMNS + countries))
+    reserved = [*KEY_COLUMNS, TOTAL_COLUMN]
+    columns = sanitized_names(reserved + countries)[len(reserved):]
+    return gathered.select(*KEY_COLUMNS, *[
+        F.col("row")[i].alias(column, metadata={COUNTRY_KEY: country})
+        for i, (column, country) in enumerate(zip(columns, countries, strict=True))])
 
 
 # ---------------------------------------------------------------- refine
 
-def measure_columns(wide: DataFrame) -> list[str]:
-    return [c for c in wide.columns if c not in KEY_COLUMNS and c != "Total_Emissions"]
+def measure_columns(wide: DataFrame) -> dict[str, str]:
+    """The country columns of a wide table, each with the exact name of its country."""
+    return {f.name: f.metadata.get(COUNTRY_KEY, f.name) for f in wide.schema
+            if f.name not in KEY_COLUMNS and f.name != TOTAL_COLUMN}
 
 
 def refine_wide(silver: DataFrame) -> DataFrame:
     """Zero-fill nulls and NaN, drop lines with no non-zero value, add the line total.
 
-    Narrow: one pass over the silver rows, no shuffle.
+    Narrow: one pass over the silver rows, no shuffle.  Without any country
+    column there is nothing to keep, and the result is empty.
     """
     measures = measure_columns(silver)
+    if not measures:
+        return silver.where(F.lit(False)).withColumn(TOTAL_COLUMN, F.lit(0.0))
     filled = fill_nulls(silver, 0.0, measures)
-    kept = drop_all_zero_rows(filled, measures)
-    return row_total(kept, measures, "Total_Emissions")
+    kept = row_total(drop_all_zero_rows(filled, measures), measures, TOTAL_COLUMN)
+    return kept.select(*[F.col(c).alias(c, metadata={COUNTRY_KEY: measures[c]}) if c in measures else F.col(c)
+                         for c in kept.columns])
 
 
 def refined_totals(lines: DataFrame) -> DataFrame:
@@ -210,12 +225,14 @@ def run_refine(spark: SparkSession, root: str) -> DataFrame:
 def country_totals(gold: DataFrame) -> DataFrame:
     """Sum of every country column over all kept lines, ranked.
 
-    The wide row is unpivoted and grouped by country: one distributed
+    The wide row is exploded as an array and summed by position: one distributed
     aggregation instead of one very wide single-row sum.
     """
     measures = measure_columns(gold)
-    long = gold.unpivot(["source_file", "line_no"], measures, "Country", "value")
-    totals = long.groupBy("Country").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("Total_Emissions"))
+    cells = gold.select(F.posexplode(F.array(*map(F.col, measures)).cast("array<double>")).alias("position", "value"))
+    sums = cells.groupBy("position").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias(TOTAL_COLUMN))
+    names = F.array(*map(F.lit, measures.values())).cast("array<string>")
+    totals = sums.select(F.get(names, F.col("position")).alias("Country"), TOTAL_COLUMN)
     # One row per country name: the unpartitioned window orders a table bounded
     # by the naming vocabulary, not by the data.
     w = Window.orderBy(rank_value("Total_Emissions").desc(), F.col("Country").asc())
@@ -288,6 +305,26 @@ def emissions_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", "line_no", F.trim("Year").try_cast("int").alias("Year"), "Total_Emissions")
 
 
+def interpolate_emission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's yearly series per file, gaps between known years filled along a straight line.
+
+    A repeated year counts by its first line.  Values missing before the first or
+    after the last known one stay null.
+    """
+    values = emission_values(load_table(spark, data_dir, "panel_lines")).where(is_whole_number(F.col("Year")))
+    yearly = values.groupBy("source_file", "Country", F.trim("Year").try_cast("int").alias("Year")).agg(
+        F.min_by("Value", "line_no").alias("Value"))
+    known = F.col("Value").isNotNull() & ~F.isnan("Value")
+    point = F.when(known, F.struct("Year", "Value"))
+    series = Window.partitionBy("source_file", "Country").orderBy("Year")  # one row per year
+    around = yearly.select(
+        "*", F.last(point, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1)).alias("a"),
+        F.first(point, ignorenulls=True).over(series.rowsBetween(1, Window.unboundedFollowing)).alias("b"))
+    between = F.col("a.Value") + (F.col("b.Value") - F.col("a.Value")) * (F.col("Year") - F.col("a.Year")) / (F.col("b.Year") - F.col("a.Year"))
+    return around.select("source_file", "Country", "Year", F.when(known, F.col("Value")).otherwise(between).alias("Value"),
+                         (~known & between.isNotNull()).alias("filled"))
+
+
 def panel_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per panel file, counts of the defects the ingest handles."""
     lines = load_table(spark, data_dir, "panel_lines")

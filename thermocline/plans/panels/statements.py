@@ -103,7 +103,28 @@ SELECT source_file, CAST(line_no AS INTEGER) AS line_no, TRY_CAST(trim(Year) AS
 FROM refined WHERE regexp_full_match(trim(Year), '[+-]?[0-9]+')
 """
 
-PANEL_QUALITY_SCORECARD_SQL = "WITH RECURSIVE" + PANEL_VALUES_CTE + r""",
+INTERPOLATE_EMISSION_GAPS_SQL = "WITH RECURSIVE" + PANEL_VALUES_CTE + r""",
+yearly AS (
+  SELECT source_file, Country, CAST(trim(Year) AS INTEGER) AS Year, CASE WHEN NOT isnan(Value) THEN Value END AS Value
+  FROM emission_values WHERE regexp_full_match(trim(Year), '[+-]?[0-9]+')
+  QUALIFY row_number() OVER (PARTITION BY source_file, Country, CAST(trim(Year) AS INTEGER) ORDER BY line_no) = 1
+),
+known AS (SELECT * FROM yearly WHERE Value IS NOT NULL),
+gaps AS (
+  SELECT y.source_file, y.Country, y.Year, max(a.Year) AS before, min(b.Year) AS after
+  FROM yearly y
+  JOIN known a ON a.source_file = y.source_file AND a.Country = y.Country AND a.Year < y.Year
+  JOIN known b ON b.source_file = y.source_file AND b.Country = y.Country AND b.Year > y.Year
+  WHERE y.Value IS NULL GROUP BY ALL
+)
+SELECT y.source_file, y.Country, y.Year,
+       coalesce(y.Value, a.Value + (b.Value - a.Value) * (y.Year - a.Year) / (b.Year - a.Year)) AS Value, g.Year IS NOT NULL AS filled
+FROM yearly y LEFT JOIN gaps g USING (source_file, Country, Year)
+LEFT JOIN known a ON a.source_file = g.source_file AND a.Country = g.Country AND a.Year = g.before
+LEFT JOIN known b ON b.source_file = g.source_file AND b.Country = g.Country AND b.Year = g.after
+"""
+
+PANEL_QUALITY_SCORECARD_SQL ="WITH RECURSIVE" + PANEL_VALUES_CTE + r""",
 measure_cells AS (
   SELECT r.source_file, r.line_no, r.cells[1] AS first, h.p, r.cells[h.p] AS cell
   FROM panel_rows r JOIN positions h ON r.source_file = h.source_file

@@ -11,7 +11,7 @@ window over a whole file, so one very long file does not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import digits_or_null, parse_decimal, without_cr
@@ -312,6 +312,31 @@ def exact_copies(lines: DataFrame, pairs: DataFrame) -> DataFrame:
         "source_file", F.col("candidate").alias("copy_of"))
 
 
+def warm_month_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file the longest run of calendar months above the base period, and the run it ends in.
+
+    A month counts once, by its first record; a month without one ends a run.
+    """
+    records = calendar_months(observed(anomaly_records(load_table(spark, data_dir, "series_lines"))))
+    months = records.groupBy("source_file", (F.col("Year") * 12 + F.col("Month") - 1).alias("month")).agg(
+        F.min_by("Temperature_Anomaly", "line_no").alias("anomaly"))
+    # At most twelve rows per file and year: month minus the warm months so far is constant within a run.
+    own, warm = Window.partitionBy("source_file"), F.col("anomaly") > 0
+    marked = months.select("source_file", "month", F.max("month").over(own).alias("latest"),
+                           F.when(warm, F.col("month") - F.count_if(warm).over(own.orderBy("month"))).alias("run"))
+    runs = marked.groupBy("source_file", "run").agg(
+        F.count("run").alias("months"), F.min("month").alias("first"), F.max("month").alias("last"), F.max("latest").alias("latest"))
+    best = runs.groupBy("source_file").agg(
+        F.max(F.struct("months", (-F.col("first")).alias("earliest"), "last")).alias("best"),
+        F.max(F.when(F.col("last") == F.col("latest"), F.col("months"))).alias("current_months"))
+
+    def period(month: Column) -> Column:
+        return F.when(F.col("best.months") > 0, F.floor(month / 12) * 100 + month % 12 + 1).cast("int")
+
+    return best.select("source_file", F.col("best.months").alias("longest_months"), period(-F.col("best.earliest")).alias("first_period"),
+                       period(F.col("best.last")).alias("last_period"), "current_months")
+
+
 def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: metadata, record counts, defects, time coverage and exact copies."""
     lines = load_table(spark, data_dir, "series_lines")

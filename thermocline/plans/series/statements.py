@@ -127,6 +127,24 @@ SELECT source_file, CAST(y AS INTEGER) AS year, intercept + slope * y AS predict
 FROM (SELECT *, unnest(range(last_year + 1, last_year + 6)) AS y FROM fit)
 """
 
+WARM_MONTH_STREAKS_SQL = _WITH + """,
+months AS (
+  SELECT source_file, Year * 12 + Month - 1 AS m, arg_min(Temperature_Anomaly, line_no) AS a
+  FROM observed WHERE Month BETWEEN 1 AND 12 GROUP BY ALL
+),
+runs AS (
+  SELECT source_file, min(m) AS f, max(m) AS l, count(*) AS n FROM (
+    SELECT *, m - row_number() OVER (PARTITION BY source_file ORDER BY m) AS run FROM months WHERE a > 0)
+  GROUP BY source_file, run
+),
+longest AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY n DESC, f) = 1)
+SELECT t.source_file, coalesce(b.n, 0) AS longest_months, CAST(b.f // 12 * 100 + b.f % 12 + 1 AS INTEGER) AS first_period,
+       CAST(b.l // 12 * 100 + b.l % 12 + 1 AS INTEGER) AS last_period, coalesce(c.n, 0) AS current_months
+FROM (SELECT source_file, max(m) AS m FROM months GROUP BY source_file) t
+LEFT JOIN longest b ON b.source_file = t.source_file
+LEFT JOIN runs c ON c.source_file = t.source_file AND c.l = t.m
+"""
+
 SERIES_COVERAGE_REPORT_SQL = _WITH + """,
 stats AS (
   SELECT source_file, count(*) AS records,

@@ -47,11 +47,18 @@ def build_session(master: str = "local[*]", app_name: str = "thermocline",
     return spark
 
 
+def private_folder(master: str) -> str:
+    """A fresh folder on this machine, for a session that runs on this machine alone."""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"spark.checkpoint.dir must name storage that all executors of {master} share")
+    return tempfile.mkdtemp(prefix="thermocline-ckpt-")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage.  Only when it is unset
-    (local runs and tests) a fresh private folder is created and registered.
+    On a cluster the setting must name shared storage; without it this raises an
+    error.  Local runs and tests get a fresh private folder instead.
     """
     try:
         context = spark.sparkContext
@@ -62,7 +69,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="thermocline-ckpt-")
+        configured = private_folder(spark.conf.get("spark.master", "local"))
     if context is None:
         return configured
     context.setCheckpointDir(configured)

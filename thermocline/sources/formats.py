@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermocline.functions.text import csv_cells, is_decimal, is_whole_number, without_cr
 from thermocline.sources.landing import read_lines
 
 
@@ -67,7 +70,7 @@ def read_csv(spark: SparkSession, path: str, skip: int = 0, sep: str = ",", comm
             reader = reader.option("comment", comment)
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", str(infer).lower())
         return reader.csv(path)
-    lines = skip_preamble(read_lines(spark, path), skip)
+    lines = skip_preamble(read_lines(spark, path), skip).withColumn("line", without_cr(F.col("line")))
     if comment:
         lines = lines.where(~F.col("line").startswith(comment))
     lines = lines.where(F.col("line") != "")
@@ -78,16 +81,43 @@ def read_csv(spark: SparkSession, path: str, skip: int = 0, sep: str = ",", comm
         raise ValueError(f"files under {path} do not share one header: {headers[:3]}")
     if not headers:
         return spark.createDataFrame([], "value string")
-    cells = spark.range(1).select(F.from_csv(F.lit(headers[0]), ", ".join(
-        f"`c{i}` string" for i in range(headers[0].count(sep) + 1)), {"sep": sep}).alias("h")).select("h.*").first()
-    names = csv_column_names(list(cells))
+    names = csv_column_names(next(csv.reader(headers, delimiter=sep)))
     ddl = schema if isinstance(schema, str) else (
-        schema.simpleString()[7:-1] if schema is not None else ", ".join(f"`{n}` string" for n in names))
+        schema.simpleString()[7:-1] if schema is not None else ", ".join(f"`{n.replace('`', '``')}` string" for n in names))
     body = marked.where(F.col("line_no") > F.col("header_no"))
     parsed = body.select(F.from_csv("line", ddl, {"sep": sep}).alias("r")).select("r.*")
     return infer_types(parsed) if schema is None and infer else parsed
 
 
+def csv_column_report(lines: DataFrame, skip: int) -> DataFrame:
+    """What every column of many CSV files holds, each file read by its own header.
+
+    ``lines`` has ``source_file``, ``line_no`` and ``line``; the header follows the
+    first ``skip`` lines and every later line that isn't empty is a record.  Returns
+    per header cell its ``position``, ``name`` (``_c<position>`` if blank), ``type``,
+    the file's ``records`` and the ``empty_cells`` (absent, empty or white space).
+    The type is integer or double if all other cells are such numbers, else string.
+    """
+    parsed = lines.where((F.col("line_no") == skip + 1) | ((F.col("line_no") > skip + 1) & (without_cr(F.col("line")) != ""))) \
+        .select("source_file", "line_no", csv_cells(F.col("line")).alias("cells"))
+    headers = parsed.where(F.col("line_no") == skip + 1).select("source_file", F.col("cells").alias("names"))
+    records = parsed.where(F.col("line_no") > skip + 1).join(headers, "source_file")
+    cells = records.select("source_file", F.posexplode(F.transform("names", lambda _, i: F.get(F.col("cells"), i))).alias("position", "cell"))
+    cell = F.regexp_replace("cell", r"^\s+|\s+$", "")
+    filled = F.coalesce(cell != "", F.lit(False))
+    counts = cells.select("source_file", "position", filled.alias("filled"), is_whole_number(cell).alias("whole"),
+                          (is_decimal(cell) | F.coalesce(cell == "NaN", F.lit(False))).alias("number"))
+    counts = counts.groupBy("source_file", "position").agg(
+        F.count(F.lit(1)).alias("records"), *[F.count_if(c).alias(c) for c in ("filled", "whole", "number")])
+    kind = F.when(F.coalesce("filled", F.lit(0)) == 0, "string").when(F.col("whole") == F.col("filled"), "integer") \
+        .when(F.col("number") == F.col("filled"), "double").otherwise("string")
+    named = headers.select("source_file", F.posexplode("names").alias("position", "name")).join(counts, ["source_file", "position"], "left")
+    return named.select(
+        "source_file", "position", F.when(F.trim("name") == "", F.concat(F.lit("_c"), "position")).otherwise(F.col("name")).alias("name"),
+        kind.alias("type"), F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.col("records") - F.col("filled"), F.lit(0)).cast("bigint").alias("empty_cells"))
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """JSON records (one per line) read with a declared schema into a typed table."""
     return spark.read.schema(schema).json(path)
