@@ -79,7 +79,7 @@ class WordEncoder:
         codes, hashes = pd.factorize(span_hashes(data, first, last))
         if len(self.known) > CACHED_WORDS:
             self._reset()
-        missing = ~np.isin(hashes, self.known)
+        missing = np.searchsorted(self.known, hashes, "right") == np.searchsorted(self.known, hashes)
         if missing.any():
             where = np.empty(len(hashes), np.int64)
             where[codes[::-1]] = np.arange(len(codes))[::-1]
