@@ -1,6 +1,6 @@
 """Finds credentials in text: by their form, and by how random they look.
 
-Two character Markov models, one of random strings and one of ordinary
+Two character Markov models, one of random strings and one of ordinary paths and
 identifiers, are trained on labelled samples.  A long token is a secret if the
 first explains it better than the second, by the logarithm of their ratio.
 """
@@ -37,21 +37,60 @@ SAMPLE_DOCUMENTS = 2000
 ALPHABETS = ("0123456789abcdef", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/")
 RANDOM_SAMPLES = 4000
 
+# Ordinary tokens join their parts by these characters, with these shares; 0 is the token's end.  The rest follows directly.
+JOINTS = {"\0": 0.2, "/": 0.25, "-": 0.2, "_": 0.2, "=": 0.03, "+": 0.02}
+CAPITALS = 0.1
+# Numbers as they stand in paths and identifiers: years, months and days, counters, longer ids.
+NUMBERS = [*map(str, range(1990, 2030)), *(f"{i:02}" for i in range(1, 32)), *map(str, range(1, 100, 3)), *map(str, range(100, 1000, 37)), *map(str, range(10_007, 10**6, 39_989))]
+
+_UPPER = np.array([ord(chr(i).upper()) for i in range(128)])
 _LONG = byte_table(TOKEN_CHARACTERS.encode())
 
 
-def transitions(strings: Iterable[str]) -> np.ndarray:
-    """Log-probabilities of each character after another; the string's ends count as character 0."""
-    counts = np.ones((128, 128))
+def pairs(strings: Iterable[str]) -> np.ndarray:
+    """How often each character follows another; the strings' ends count as character 0."""
+    counts = np.zeros((128, 128))
     for x in strings:
         codes = np.frombuffer(f"\0{x}\0".encode("ascii", "replace"), np.uint8)
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(1, keepdims=True))
+    return counts
+
 
+def joined(words: np.ndarray) -> np.ndarray:
+    """Character pairs of ordinary tokens: paths and identifiers made of words and numbers.
 
-def train(random: Iterable[str], ordinary: Iterable[str]) -> np.ndarray:
-    """Log-likelihood ratios of character pairs, from labelled samples of both kinds."""
-    return transitions(random) - transitions(ordinary)
+    ``words`` has the pairs of single words.  They occur as they are and in capitals, a
+    number stands for every fourth, and each part is followed by another or ends the token.
+    """
+    upper = np.zeros_like(words)
+    np.add.at(upper, (_UPPER[:, None], _UPPER[None, :]), words)
+    numbers = pairs(NUMBERS)
+    words = (1 - CAPITALS) * words + CAPITALS * upper
+    parts = words + numbers * (words[0].sum() / 4 / len(NUMBERS))
+    first, last = parts[0].copy(), parts[:, 0].copy()
+    out = parts.copy()
+    out[0], out[:, 0] = 0, 0
+    for character, share in JOINTS.items():
+        out[:, ord(character)] += share * last
+        out[ord(character)] += share * first
+        if character != "\0":  # rules and blanks to fill in
+            out[ord(character), ord(character)] += share * first.sum() / 4
+    if first.sum():  # camel case, and a number right after a word
+        capital = np.bincount(_UPPER, first, 128)
+        out += (1 - sum(JOINTS.values())) * np.outer(last, capital) / first.sum()
+    return out
+
+
+def train(random: Iterable[str], words: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios of character pairs, from random strings and the pairs of ordinary words.
+
+    However many words there are, they count as much as the random strings at most, so
+    a rare pair weighs the same in a corpus of any size.
+    """
+    one, two = pairs(random), joined(words)
+    two *= min(1, one.sum() / max(two.sum(), 1))
+    one, two = ((x + 1) / (x + 1).sum(1, keepdims=True) for x in (one, two))
+    return np.log(one) - np.log(two)
 
 
 def randomness(token: str, ratios: np.ndarray) -> float:
