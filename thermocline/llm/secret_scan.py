@@ -32,8 +32,8 @@ TOKEN_LENGTH = 20
 # A secret's log-likelihood ratio per character, at least.
 RANDOM_FROM = 0.3
 
-# The identifiers' model learns from the long words of so many documents at most.
-SAMPLE_DOCUMENTS = 2000
+# The ordinary model learns from words of so many letters at least.
+WORD_LENGTH = 3
 ALPHABETS = ("0123456789abcdef", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/")
 RANDOM_SAMPLES = 4000
 
@@ -45,6 +45,7 @@ NUMBERS = [*map(str, range(1990, 2030)), *(f"{i:02}" for i in range(1, 32)), *ma
 
 _UPPER = np.array([ord(chr(i).upper()) for i in range(128)])
 _LONG = byte_table(TOKEN_CHARACTERS.encode())
+_LETTER = byte_table(string.ascii_letters.encode())
 
 
 def pairs(strings: Iterable[str]) -> np.ndarray:
@@ -105,20 +106,42 @@ def random_strings(count: int = RANDOM_SAMPLES, seed: int = 0) -> list[str]:
     return ["".join(draw.choice(list(ALPHABETS[i % len(ALPHABETS)]), draw.integers(20, 65))) for i in range(count)]
 
 
-def ordinary_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, text_column: str = "text") -> list[str]:
-    """Samples labelled ordinary: words and identifiers of eight letters or more from a fixed sample of texts.
+def pairs_in_words(texts: pa.Array) -> np.ndarray:
+    """The character pairs of all words of a column, as :func:`pairs` counts them.
 
-    Texts are picked by their hashes, copies once; each contributes its hundred
-    longest words, so the sample is bounded and no text reaches the driver.
+    A word is a run of token characters that are all letters, and too short to be scanned itself.
     """
-    word = F.regexp_extract_all(F.col(text_column), F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?:[_-][A-Za-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    longest = F.slice(F.reverse(F.array_sort(F.transform(F.filter(F.array_distinct(word), lambda x: F.length(x) >= 8), lambda x: F.struct(F.length(x).alias("n"), x.alias("x"))))), 1, 100)
-    hashed = docs.where(F.col(text_column).isNotNull()).select(F.xxhash64(text_column).alias("place"), text_column)
-    last = hashed.select("place").distinct().orderBy("place").limit(documents).agg(F.max("place")).first()[0]
-    if last is None:
-        return []
-    picked = hashed.where(F.col("place") <= last).select("place", longest["x"].alias("words")).groupBy("place").agg(F.first("words").alias("words"))
-    return [x for row in picked.orderBy("place").collect() for x in row.words]
+    counts = np.zeros((128, 128), np.int64)
+    for at, to in slices(texts):
+        data, borders = text_bytes(texts.slice(at, to - at))
+        first, last, _ = runs(_LONG[data], borders)
+        others = np.concatenate([[0], np.cumsum(~_LETTER[data])])
+        word = (others[first] == others[last]) & (last - first >= WORD_LENGTH) & (last - first < TOKEN_LENGTH)
+        first, last = first[word], last[word]
+        follows = np.zeros(len(data) + 1, np.int8)  # 1 where a character follows another one of its word
+        follows[first + 1] += 1
+        follows[last] -= 1
+        second = np.flatnonzero(np.cumsum(follows, dtype=np.int8))
+        counts += np.bincount(data[second - 1].astype(np.int64) * 128 + data[second], minlength=128 * 128).reshape(128, 128)
+        counts[0] += np.bincount(data[first], minlength=128)
+        counts[:, 0] += np.bincount(data[last - 1], minlength=128)
+    return counts
+
+
+def ordinary_pairs(docs: DataFrame, text_column: str = "text") -> np.ndarray:
+    """The character pairs of the words of all texts; only their sums are collected, 128 x 128 at most."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(128 * 128, np.int64)
+        for batch in batches:
+            counts += pairs_in_words(batch.column(0)).ravel()
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["pair", "n"])
+
+    out = np.zeros(128 * 128)
+    for pair, n in docs.select(text_column).mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+        out[pair] = n
+    return out.reshape(128, 128)
 
 
 def scan(text: str, ratios: np.ndarray, long_tokens: bool = True) -> list[tuple[str, int, int]]:
