@@ -69,6 +69,22 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert all(r.n_shingles == len(shingles(texts[r.doc_id])) and r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_one_shared_band_links_texts_in_large_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 5)
+    words = lambda i: [f"w{i}x{j}" for j in range(60)]
+    texts = [" ".join([*words(i // 2), f"end{i}"]) for i in range(30)] + [" ".join([*words(99), f"end{i}"]) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc bigint, text string")
+    one_band = near_dedup.sketches(docs).withColumn("bands", F.array(F.lit(7).cast("bigint"), F.col("doc") + 100))
+    found = {r.doc: r.smallest for r in near_dedup.linked_groups(one_band, docs).collect()}
+    assert {i: found.get(i, i) for i in range(len(texts))} == brute_force_groups(texts)
+
+
+def test_large_buckets_equal_brute_force(documents, texts, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 3)
+    rows = near_dedup.near_duplicate_groups(documents).collect()
+    assert {r.doc_id: r.component_id for r in rows} == brute_force_groups(texts)
+
+
 def test_sketches_estimate_similarity():
     draw = np.random.default_rng(0)
     for size in (1, 3, 40, 800):

@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.llm.storage import stored
@@ -29,7 +29,7 @@ BANDS, BAND_BINS = 32, 5
 BINS = BANDS * BAND_BINS
 # Two texts at the threshold agree on a smaller share of bins only if they are four standard deviations off.
 CLEARLY_APART = 0.6
-# Larger buckets are divided by a second band on which documents agree.
+# Larger buckets are compared in blocks of about so many texts.
 LARGE_BUCKET = 4096
 ID_HASHES = 1 << 20
 
@@ -111,10 +111,10 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(sketched, "doc bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>, bins binary")
 
 
-def alike_blocks(bins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row its number and the share of bins on which it agrees with every earlier row."""
+def alike_blocks(bins: np.ndarray, start: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row from ``start`` on its number and the share of bins on which it agrees with every earlier row."""
     block = max(1, (1 << 22) // (BINS * len(bins)))
-    for at in range(0, len(bins), block):
+    for at in range(start, len(bins), block):
         alike = (bins[at:at + block, None, :] == bins[None, :at + block, :]).mean(axis=2)
         yield from ((at + i, shares[:at + i]) for i, shares in enumerate(alike))
 
@@ -124,14 +124,21 @@ def nearest_pairs(docs: np.ndarray, bins: np.ndarray) -> list[tuple[int, int]]:
     return [(int(docs[shares.argmax()]), int(docs[row])) for row, shares in alike_blocks(bins) if row and shares.max() >= CLEARLY_APART]
 
 
+def largest_first(group: np.ndarray) -> tuple[np.ndarray, int]:
+    """An order of the rows that begins with the largest group, and that group's size."""
+    names, sizes = np.unique(group, return_counts=True)
+    return np.argsort(group != names[sizes.argmax()], kind="stable"), int(sizes.max())
+
+
 def open_rows(bins: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Which documents of a bucket have one of another group that isn't clearly apart."""
-    out = np.zeros(len(group), bool)
-    if (group != group[0]).any():
-        for row, shares in alike_blocks(bins):
-            other = (shares >= CLEARLY_APART) & (group[:row] != group[row])
-            out[:row] |= other
-            out[row] |= other.any()
+    order, start = largest_first(group)
+    group, found, out = group[order], np.zeros(len(group), bool), np.zeros(len(group), bool)
+    for row, shares in alike_blocks(bins[order], start):
+        other = (shares >= CLEARLY_APART) & (group[:row] != group[row])
+        found[:row] |= other
+        found[row] |= other.any()
+    out[order] = found
     return out
 
 
@@ -140,8 +147,10 @@ def missing_links(docs: np.ndarray, bins: np.ndarray, group: np.ndarray, sets: l
 
     One link joins two groups, so there are fewer links than documents.
     """
-    links, group, sizes = [], group.copy(), np.array([len(x) for x in sets])
-    for row, shares in alike_blocks(bins):
+    order, start = largest_first(group)
+    docs, group, sets = docs[order], group[order], [sets[i] for i in order]
+    links, sizes = [], np.array([len(x) for x in sets])
+    for row, shares in alike_blocks(bins[order], start):
         other = np.flatnonzero((shares >= CLEARLY_APART) & (group[:row] != group[row]))
         if not len(other):
             continue
@@ -155,16 +164,38 @@ def missing_links(docs: np.ndarray, bins: np.ndarray, group: np.ndarray, sets: l
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``bucket``, ``doc`` and ``bins`` of all texts that agree with another one on a band.
+    """``bucket``, its ``size``, ``doc`` and ``bins`` of all texts that agree with another one on a band.
 
-    ``texts`` has the sketches of different texts.  In buckets of more than
-    ``LARGE_BUCKET`` texts only those meet that agree on a second band as well.
+    ``texts`` has the sketches of different texts.
     """
     met = texts.select("doc", F.explode("bands").alias("bucket")).withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("size > 1")
-    met = met.join(texts.select("doc", "bins", "bands"), "doc")
-    second = F.transform(F.filter("bands", lambda other: other != F.col("bucket")), lambda other: F.xxhash64("bucket", other))
-    buckets = F.when(F.col("size") > LARGE_BUCKET, second).otherwise(F.array("bucket"))
-    return met.select(F.explode(buckets).alias("bucket"), "doc", "bins")
+    return met.join(texts.select("doc", "bins"), "doc").select("bucket", "size", "doc", "bins")
+
+
+def _blocks(size: Column) -> Column:
+    return F.ceil(size / LARGE_BUCKET)
+
+
+def crossed(rows: DataFrame) -> DataFrame:
+    """``rows`` with large buckets divided so that all texts of different groups still meet.
+
+    In each large bucket the texts outside its largest group are dealt to blocks, and
+    so is that group.  Each block of the others meets all blocks; those of the largest
+    group don't meet each other, because their texts are linked already.
+    """
+    large = rows.where(F.col("size") > LARGE_BUCKET)
+    groups = large.groupBy("bucket", "smallest").agg(F.count(F.lit(1)).alias("n"))
+    sides = groups.groupBy("bucket").agg(F.max(F.struct("n", "smallest")).alias("main"), F.sum("n").alias("all")).where("all > main.n") \
+        .select("bucket", F.col("main.smallest").alias("main"), _blocks(F.col("main.n")).alias("main_blocks"), _blocks(F.col("all") - F.col("main.n")).alias("other_blocks"))
+    is_main = F.col("smallest") == F.col("main")
+    own = F.pmod(F.xxhash64("doc", "bucket"), F.when(is_main, F.col("main_blocks")).otherwise(F.col("other_blocks")))
+    every = lambda blocks, cell: F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1), cell)
+    with_main = every("main_blocks", lambda i: F.xxhash64("bucket", F.lit("main"), i, "own"))
+    with_others = every("other_blocks", lambda i: F.xxhash64("bucket", F.lit("others"), F.least(i, "own"), F.greatest(i, "own")))
+    cells = F.when(is_main, every("other_blocks", lambda i: F.xxhash64("bucket", F.lit("main"), "own", i))).otherwise(F.concat(with_main, with_others))
+    columns = ["doc", "smallest", "bins"]
+    divided = large.join(F.broadcast(sides), "bucket").withColumn("own", own).select(F.explode(cells).alias("bucket"), *columns)
+    return rows.where(F.col("size") <= LARGE_BUCKET).select("bucket", *columns).unionByName(divided)
 
 
 def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -203,12 +234,17 @@ def by_bucket(rows: DataFrame) -> DataFrame:
 
 
 def likely_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts that are probably linked, at most one per text and bucket."""
+    """Pairs ``a < b`` of texts that are probably linked, at most one per text and bucket.
+
+    Texts of a large bucket are compared inside blocks, which differ from bucket to bucket.
+    """
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _links(nearest_pairs(x["doc"].to_numpy(), _bins(x)) for x in each_bucket(batches))
 
-    return by_bucket(buckets).mapInArrow(paired, "a bigint, b bigint").distinct()
+    block = F.pmod(F.xxhash64("doc", "bucket"), _blocks(F.col("size")))
+    dealt = buckets.select(F.when(F.col("size") > LARGE_BUCKET, F.xxhash64("bucket", block)).otherwise(F.col("bucket")).alias("bucket"), "doc", "bins")
+    return by_bucket(dealt).mapInArrow(paired, "a bigint, b bigint").distinct()
 
 
 def remaining_links(buckets: DataFrame, groups: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -230,7 +266,7 @@ def remaining_links(buckets: DataFrame, groups: DataFrame, docs: DataFrame, perc
         yield from _links(missing_links(x["doc"].to_numpy(), _bins(x), x["smallest"].to_numpy(), [np.frombuffer(s, np.uint64) for s in x["shingles"].to_pylist()], percent)
                           for x in each_bucket(batches))
 
-    rows = buckets.join(groups, "doc", "left").select("bucket", "doc", F.coalesce("smallest", "doc").alias("smallest"), "bins")
+    rows = crossed(buckets.join(groups, "doc", "left").select("bucket", "size", "doc", F.coalesce("smallest", "doc").alias("smallest"), "bins"))
     rows = stored(by_bucket(rows).mapInArrow(opened, rows.schema), "open")
     full = texts_of(rows.select("doc"), docs).join(rows.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).mapInArrow(sets, "doc bigint, shingles binary")
     return by_bucket(rows.join(full, "doc")).select(*rows.columns, "shingles").mapInArrow(linked, "a bigint, b bigint").distinct()
@@ -287,6 +323,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         edges = stored(small.where("a <> b").distinct(), "links")
 
 
+def linked_groups(texts: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc`` and the smallest id that links lead to, for all linked ones of the different ``texts`` (sketches) in ``docs``."""
+    buckets = stored(shared_buckets(texts), "buckets")
+    links = stored(confirmed(stored(likely_pairs(buckets), "pairs"), docs, percent), "confirmed")
+    more = remaining_links(buckets, smallest_reachable(links), docs, percent)
+    return smallest_reachable(links.unionByName(more))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -301,11 +345,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_column: st
     same = known.where("n_shingles > 0 and doc is not null").groupBy("set_1", "set_2").agg(F.min("doc").alias("first"))
     same = stored(same, "texts")
     texts = known.join(same, ["set_1", "set_2"]).where("doc = first").dropDuplicates(["doc"]).select("doc", "bands", "bins")
-    buckets = stored(shared_buckets(texts), "buckets")
-    readable = named.where("doc is not null")
-    links = stored(confirmed(stored(likely_pairs(buckets), "pairs"), readable, percent), "confirmed")
-    more = remaining_links(buckets, smallest_reachable(links), readable, percent)
-    groups = smallest_reachable(links.unionByName(more))
+    groups = linked_groups(texts, named.where("doc is not null"), percent)
     found = known.select("doc", "n_shingles", "set_1", "set_2").join(same, ["set_1", "set_2"], "left").withColumn("first", F.when(F.col("doc").isNotNull(), F.coalesce("first", "doc")))
     found = found.join(groups.withColumnRenamed("doc", "first"), "first", "left").withColumn("component_id", F.coalesce("smallest", "first"))
     return found.select(F.col("doc").alias("doc_id"), "n_shingles", "component_id", (F.col("doc").isNull() | (F.col("doc") == F.col("component_id"))).alias("kept"))
