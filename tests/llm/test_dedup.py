@@ -79,6 +79,17 @@ def test_one_shared_band_links_texts_in_large_buckets(spark, monkeypatch):
     assert {i: found.get(i, i) for i in range(len(texts))} == brute_force_groups(texts)
 
 
+def test_no_task_compares_a_large_bucket_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 50)
+    bins = F.lit(bytes(near_dedup.BINS))
+    texts = spark.range(1000).select(F.col("id").alias("doc"), F.array(F.lit(7).cast("bigint")).alias("bands"), bins.alias("bins"))
+    buckets = near_dedup.shared_buckets(texts)
+    assert {tuple(r) for r in buckets.select("bucket", "size").distinct().collect()} == {(7, 1000)}
+    alone = F.when(F.col("doc") < 10, F.col("doc")).otherwise(10).alias("smallest")
+    cells = near_dedup.crossed(buckets.select("bucket", "size", "doc", alone, "bins")).groupBy("bucket").count().collect()
+    assert max(r["count"] for r in cells) < 150 and sum(r["count"] for r in cells) < 1500
+
+
 def test_large_buckets_equal_brute_force(documents, texts, monkeypatch):
     monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 3)
     rows = near_dedup.near_duplicate_groups(documents).collect()

@@ -163,19 +163,23 @@ def missing_links(docs: np.ndarray, bins: np.ndarray, group: np.ndarray, sets: l
     return links
 
 
+def _blocks(size: Column) -> Column:
+    return F.ceil(size / LARGE_BUCKET)
+
+
 def shared_buckets(texts: DataFrame) -> DataFrame:
     """``bucket``, its ``size``, ``doc`` and ``bins`` of all texts that agree with another one on a band.
 
-    ``texts`` has the sketches of different texts.
+    ``texts`` has the sketches of different texts.  Large buckets are counted ahead, so
+    that their texts are dealt to blocks and none of them goes through one task.
     """
-    met = texts.select("doc", F.explode("bands").alias("bucket")).withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("size > 1")
+    met = texts.select("doc", F.explode("bands").alias("bucket"))
+    large = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("all")).where(F.col("all") > LARGE_BUCKET)
+    met = met.join(F.broadcast(large), "bucket", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc", "bucket"), _blocks(F.col("all"))), F.lit(0)))
+    met = met.withColumn("size", F.coalesce("all", F.count(F.lit(1)).over(Window.partitionBy("bucket", "block")))).where("size > 1")
     return met.join(texts.select("doc", "bins"), "doc").select("bucket", "size", "doc", "bins")
 
 
-def _blocks(size: Column) -> Column:
-    return F.ceil(size / LARGE_BUCKET)
-
-
 def crossed(rows: DataFrame) -> DataFrame:
     """``rows`` with large buckets divided so that all texts of different groups still meet.
 
