@@ -111,3 +111,9 @@ def test_long_texts_have_the_ngrams_of_their_parts(monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK_CHARACTERS", 700)
     assert set(toxicity.ngram_buckets(text).tolist()) == whole
     assert len(toxicity.ngram_buckets(None)) == len(toxicity.ngram_buckets("")) <= 1
+
+
+def test_a_cell_returns_no_more_than_the_best_of_equal_vectors():
+    ids = np.arange(1000)[::-1].copy()
+    query, found, scores = exact_topk.best_in_cell(np.ones((2, 16)), np.array([0, 2000]), np.ones((1000, 16)), ids, 5)
+    assert query.tolist() == [0] * 5 + [2000] * 5 and found.tolist() == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4] and set(scores) == {16}

@@ -28,7 +28,7 @@ def scaled(vectors: pa.Array, width: int = 0) -> np.ndarray:
 
 
 def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each query its k highest scores among the vectors with another id, and ties of the last."""
+    """For each query its k highest scores among the vectors with another id, ties to the smaller id."""
     mass = np.abs(queries).sum(0)
     order = np.argsort(-mass, kind="stable")  # dimensions that matter most to the queries come first
     queries, columns = queries[:, order], np.ascontiguousarray(vectors[:, order].T)
@@ -47,7 +47,8 @@ def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
             stays = part + bound >= least
             if stays.sum() < len(alive):
                 alive, part = alive[stays], part[stays]
-        found.append((np.full(len(alive), query_ids[number]), ids[alive], part))
+        best = np.lexsort((ids[alive], -part))[:k]
+        found.append((np.full(len(best), query_ids[number]), ids[alive[best]], part[best]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
