@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.llm import (
-    exact_topk, host_rules, license_scan, line_dedup, mixing, near_dedup, packing, secret_scan, toxicity, warc,
+    alignment, exact_topk, host_rules, license_scan, line_dedup, mixing, near_dedup, packing, secret_scan, sharding, toxicity, warc, whitening,
 )
 
 
@@ -24,9 +24,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names, by default the word-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +88,32 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document: where phrases name one, and which templates match."""
     return license_scan.scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards that its id decides, and where it would go with one more."""
+    places = sharding.placed(table(spark, data_dir, "documents").select("doc_id", "text"), [1.0] * 24)
+    return places.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece-level tokens of every document overlap, and how usual its links are."""
+    a_path, b_path = default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model")
+    rows = alignment.aligned(table(spark, data_dir, "documents"), a_path, b_path)
+    rows = rows.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    counted = alignment.with_link_counts(rows, alignment.vocabulary_size(b_path))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, in steps of 1/64.
+
+    ``deviation`` is null where a long can't hold it.
+    """
+    rows = table(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("bigint") + 1_000_000)
+    done = whitening.whiten(rows, steps, ["vec_id"])
+    each = done.rows.select("*", F.posexplode("whitened").alias("place", "value"))
+    explained = F.get(F.array(*map(F.lit, done.explained)).cast("array<double>"), F.col("place"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(done.count).cast("bigint").alias("n"), F.expr("try_cast(deviation as bigint)").alias("deviation"),
+                       F.col("value").alias("whitened"), explained.alias("explained"), F.lit(done.identity_error).alias("identity_error"))

@@ -7,12 +7,17 @@ long one text is: hashing works through the bytes in blocks.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
+# From this length on different spans could share a sum of powers modulo 2**64 whatever the seed.
+DIGESTED_BYTES = 256
+
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
@@ -100,7 +105,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     """A 64-bit hash of each byte span; spans are sorted and disjoint.
 
     With ``lower`` the ASCII capitals count as small letters.  Different seeds
-    give independent hashes.
+    give independent hashes.  Short spans are summed up all at once; long ones
+    are digested one by one.
     """
     out = np.empty(len(starts), np.uint64)
     codes, at = mix(_BYTE_CODES ^ np.uint64(seed * _SEED_STEP % (1 << 64))) if seed else _BYTE_CODES, 0
@@ -114,7 +120,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
         first, last = starts[at:to] - begin, ends[at:to] - begin
         out[at:to] = (total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64)
         at = to
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts >= DIGESTED_BYTES).tolist():
+        span = data[starts[i]:ends[i]]
+        span = _LOWER[span].astype(np.uint8) if lower else span
+        out[i] = int.from_bytes(hashlib.blake2b(span.tobytes(), digest_size=8, salt=seed.to_bytes(8, "little")).digest(), "little")
+    return out
 
 
 def slices(texts: pa.Array, most_bytes: int = 2 * BLOCK_BYTES) -> list[tuple[int, int]]:
