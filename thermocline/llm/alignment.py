@@ -32,7 +32,10 @@ RANGE_BYTES = 1 << 16
 # Neighbouring fragments that one step of the tree composes.
 FAN_IN = 16
 # Parts of texts that one worker remembers before it starts afresh.
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 200_000
+# New parts that are tokenized together, and bytes of texts that are aligned together.
+LEARNED_AT_ONCE = 8192
+SLICE_BYTES = 1 << 19
 # Link counts that are broadcast at once.
 COUNTS_PER_BROADCAST = 2_000_000
 
@@ -107,7 +110,7 @@ class Aligner:
 
     def _learn(self, parts: list[bytes]) -> None:
         texts = [x.decode() for x in parts]
-        a_ids = [x.ids for x in self.a.encode_batch(texts, add_special_tokens=False)]
+        a_ids = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         b_ids = [x[2:] for x in self.b.encode(["\n" + x for x in texts], num_threads=1)]  # without the space it adds and the line feed
         whole = np.array([b"".join(map(self.a_bytes.__getitem__, a)) == x == b"".join(map(self.b_bytes.__getitem__, b)) for x, a, b in zip(parts, a_ids, b_ids, strict=True)])
         a_ids, b_ids = ([x if w else [] for x, w in zip(ids, whole, strict=True)] for ids in (a_ids, b_ids))
@@ -140,8 +143,9 @@ class Aligner:
         parts = [raw[i:j] for i, j in zip(starts[where].tolist(), ends[where].tolist(), strict=True)]
         if len(self.known) > REMEMBERED_PARTS:
             self._forget()
-        if new := [x for x in parts if x not in self.known]:
-            self._learn(new)
+        new = [x for x in parts if x not in self.known]
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[at:at + LEARNED_AT_ONCE])
         part = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))[codes]
         numbers = self.numbers[part]
         sums = np.diff(np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(numbers, 0)])[owned], axis=0)
@@ -279,7 +283,7 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, id_column: str = "doc_id"
         for batch in batches:
             text = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
             text = pc.if_else(pc.equal(text, nothing), nothing, pc.binary_join_element_wise(nothing, text, space))
-            for begin, end in slices(text):
+            for begin, end in slices(text, SLICE_BYTES):
                 done = aligner.align(text.slice(begin, end - begin))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), *done.columns], names=["doc_id", *done.schema.names])
 
