@@ -38,6 +38,23 @@ def test_repeated_rows_count_as_one_document(spark):
     assert kept == {(1, 1), (2, 1), (3, 0), (None, 0)}
 
 
+def test_a_repeated_row_stands_for_the_documents_of_its_batch(spark):
+    line = "a line that is long enough"
+    docs = spark.createDataFrame([(i, line) for i in (1, 2, 3)], "doc_id bigint, text string").coalesce(1)
+    for other in ([(3, line), (5, line)], [(5, line), (3, line)]):
+        more = docs.unionByName(spark.createDataFrame(other, "doc_id bigint, text string").coalesce(1))
+        kept = sorted((r.doc_id, r.n_dropped) for r in line_dedup.drop_repeated_lines(more).collect())
+        assert kept == [(1, 1), (2, 1), (3, 1), (3, 1), (5, 0)]
+
+
+def test_long_lines_of_two_letters_stay_different(spark):
+    # Lines whose sums of powers modulo 2**64 are equal for every base, made up for the test.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    two = one.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, one), (2, one), (3, two)], "doc_id bigint, text string")
+    assert line_dedup.drop_repeated_lines(docs).agg(F.sum("n_dropped")).first()[0] == 0
+
+
 def test_a_line_in_every_document_is_settled_across_batches(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the same line in every document").alias("text")).repartition(7)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,6 +55,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archived(spark, pages.limit(0)).count() == 0
 
 
+def test_pages_with_repeated_and_missing_ids_are_all_archived(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (None, "a"), (None, "c"), (None, "c"), (7, None), (None, "")]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string").selectExpr("*", "cast(null as string) url")
+    found = Counter((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in warc.archived(spark, pages).collect())
+    digest = lambda x: warc.payload_digest(x.encode())
+    assert found == {(1, digest("a"), "response", None): 1, (2, digest("a"), "revisit", 1): 1, (2, digest("b"), "response", None): 2,
+                     (None, digest("a"), "revisit", 1): 1, (None, digest("c"), "response", None): 2, (7, digest(""), "response", None): 1, (None, digest(""), "revisit", 7): 1}
+
+
+def test_folders_of_object_stores_open():
+    assert warc.file_system("dbfs:/a/b")[1] == "/dbfs/a/b" and warc.file_system("file:///a/b")[1] == "/a/b"
+
+
 def level_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
     """Shares by weight; what exceeds a cap goes to the others, until none does."""
     out, open_ones = [0.0] * len(sizes), set(range(len(sizes)))
@@ -88,6 +103,45 @@ def test_mix_meets_its_targets(spark, documents, no_documents, texts):
     assert len(mixed) == 3 and all(abs(r.taken - r.target) <= 60 for r in mixed)
 
 
+def pareto_sample(sizes: list[int], draws: list[float], need: float) -> set[int]:
+    """Scales square roots of sizes to probabilities by bisection, ranks by odds ratios and takes words up to the need."""
+    weights = [2 ** (round(4 * math.log2(x ** 0.5)) / 4) for x in sizes]
+    low, high = 0.0, 10.0
+    for _ in range(200):
+        scale = (low + high) / 2
+        enough = sum(min(1, w * scale) * x for w, x in zip(weights, sizes, strict=True)) >= need
+        low, high = (low, scale) if enough else (scale, high)
+    odds = [math.inf if w * high >= 1 else w * high / (1 - w * high) for w in weights]
+    taken, total = set(), 0
+    rest = sorted(range(len(sizes)), key=lambda i: draws[i] / (1 - draws[i]) / odds[i])
+    while rest and total + sizes[rest[0]] <= need:
+        total += sizes[rest[0]]
+        taken.add(rest.pop(0))
+    gap = need - total
+    last = min((i for i in rest if abs(sizes[i] - gap) < gap), key=lambda i: abs(sizes[i] - gap), default=None)
+    return taken if last is None else taken | {last}
+
+
+def test_mix_is_a_pareto_sample(spark):
+    sizes = [1 + i * i % 97 for i in range(300)]
+    docs = spark.createDataFrame([(i, "w " * x, "a") for i, x in enumerate(sizes)], "doc_id bigint, text string, source string")
+    often, seeds = Counter(), range(5)
+    for seed in seeds:
+        draws = {r.doc_id: r.draw for r in docs.select("doc_id", mixing._draw("doc_id", "text", seed).alias("draw")).collect()}
+        taken = {r.doc_id for r in mixing.mix(docs, [1], share=0.4, seed=seed).where("copies = 1").collect()}
+        expected = pareto_sample(sizes, [draws[i] for i in range(300)], 0.4 * sum(sizes))
+        assert len(taken ^ expected) <= 2  # ties for the last document may fall differently
+        often.update(taken)
+    long, short = ([often[i] / len(seeds) for i, x in enumerate(sizes) if (x > 50) == is_long] for is_long in (True, False))
+    assert sum(long) / len(long) > 1.3 * sum(short) / len(short)
+
+
+def test_repeated_rows_do_not_overshoot(spark):
+    docs = spark.createDataFrame([(1, "w " * 10, "a")] * 30 + [(i, "w " * 9, "a") for i in range(2, 40)], "doc_id bigint, text string, source string")
+    rows = mixing.mix(docs, [1], share=0.5).collect()
+    assert abs(sum(r.size * r.copies for r in rows) - rows[0].target) <= 300 and len({r.copies for r in rows if r.doc_id == 1}) == 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented prose; the insulting word is made up for the test.
     draw = random.Random(5)

@@ -32,28 +32,28 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` without the text but with its ``MEASURES`` and ``n_lines``.
+    """``row``, all columns of ``docs`` but the text, with the ``MEASURES`` and ``n_lines``.
 
     Words lie between white space.  Repeated words are those in a window of three
     words that occurs twice or more: the windows' hashes are sorted together with
     their places, so equal ones become neighbours, and the places found are sorted
-    again to count overlapping words once.
+    again to count overlapping words once.  That holds for texts of any length.
     """
-    others = [c for c in docs.columns if c not in (text_column, *MEASURES, "n_lines")]
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select(*others, F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("_words"), lines.alias("_lines"),
+    others = [c for c in docs.columns if c != text_column]
+    split = docs.select(F.struct(*others).alias("row"), F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("_words"), lines.alias("_lines"),
                         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"))
-    split = split.select(*others, "n_symbols", F.size("_words").cast("bigint").alias("n_words"), F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
+    split = split.select("row", "n_symbols", F.size("_words").cast("bigint").alias("n_words"), F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
                          F.size("_lines").cast("bigint").alias("n_lines"), (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
                          F.expr("transform(_words, x -> xxhash64(x))").alias("_words"))
-    known = [*others, "n_symbols", "n_words", "word_chars", "n_lines", "n_dup_lines"]
-    places = "length(bin(n_words))"  # bits that any place in the text fits in
-    split = split.select(*known, F.expr(places).alias("_bits"), F.expr(
-        f"sort_array(transform(slice(_words, 1, cast(greatest(n_words - 2, 0) as int)), (x, i) -> shiftleft(xxhash64(x, get(_words, i + 1), get(_words, i + 2)), {places}) | i))").alias("_windows"))
+    known = ["row", "n_symbols", "n_words", "word_chars", "n_lines", "n_dup_lines"]
     split = split.select(*known, F.expr(
-        "sort_array(transform(filter(_windows, (x, i) -> coalesce(shiftright(x, _bits) = shiftright(get(_windows, i - 1), _bits), false)"
-        " or coalesce(shiftright(x, _bits) = shiftright(get(_windows, i + 1), _bits), false)), x -> x & (shiftleft(1L, _bits) - 1)))").alias("_places"))
+        "sort_array(transform(slice(_words, 1, cast(greatest(n_words - 2, 0) as int)),"
+        " (x, i) -> struct(xxhash64(x, get(_words, i + 1), get(_words, i + 2)) as hash, i as place)))").alias("_windows"))
+    split = split.select(*known, F.expr(
+        "sort_array(transform(filter(_windows, (x, i) -> coalesce(x.hash = get(_windows, i - 1).hash, false)"
+        " or coalesce(x.hash = get(_windows, i + 1).hash, false)), x -> x.place))").alias("_places"))
     return split.select(*known, F.expr("aggregate(transform(_places, (x, i) -> least(3L, coalesce(get(_places, i + 1), x + 3) - x)), 0L, (a, x) -> a + x)").alias("n_repeat_words"))
 
 
@@ -85,9 +85,12 @@ def judged(docs: DataFrame, text_column: str = "text", host_column: str = "sourc
 
     A document goes if it is too short or repetitive itself, or if its host is
     rejected.  Documents without a host are judged alone.  A null text has no words.
+    Repeated rows all count and all return; columns named as the results are replaced.
     """
     base = F.expr(f"({RULES['too_short']}) or ({RULES['repetitive']})")
-    documents = stored(measured(docs, text_column), "measures")
-    hosts = stored(host_verdicts(documents.where(F.col(host_column).isNotNull()), host_column).select(host_column, "rejected"), "hosts")
-    return documents.join(hosts, host_column, "left").withColumn("base_failed", base) \
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))).drop("rejected")
+    documents = stored(measured(docs, text_column).withColumn("host", F.col("row").getField(host_column)), "measures")
+    hosts = stored(host_verdicts(documents.where("host is not null"), "host").select("host", "rejected"), "hosts")
+    added = [*MEASURES, "n_lines", "base_failed", "kept"]
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in (text_column, *added)]
+    verdict = documents.join(hosts, "host", "left").withColumn("base_failed", base)
+    return verdict.withColumn("kept", ~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))).select(*others, *added)

@@ -141,7 +141,8 @@ def line_bitmaps(docs: DataFrame, min_characters: int = MIN_CHARACTERS, min_docu
     keyed = docs.select(*_document_key(id_column, text_column), F.col(text_column).alias("text"))
     rows = stored(line_occurrences(keyed, min_characters, min_documents), "lines")
     by_line = rows.where("not settled").drop("settled").repartitionByRange("hash_1", "hash_2")
-    by_line = by_line.sortWithinPartitions("hash_1", "hash_2", F.desc("doc"), F.desc("text_hash"))
+    # Of a repeated row, the copy that stands for the most documents comes first and counts.
+    by_line = by_line.sortWithinPartitions("hash_1", "hash_2", F.desc("doc"), F.desc("text_hash"), F.desc("weight"))
     later = by_line.mapInArrow(_later_occurrences(min_documents), "doc bigint, text_hash bigint, lines array<int>")
     lost = rows.where("settled").select(*later.columns).unionByName(later)
     lost = lost.groupBy("doc", "text_hash").agg(F.flatten(F.collect_list("lines")).alias("lines"))

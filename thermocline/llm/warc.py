@@ -41,17 +41,23 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_name(page_id: int | None, digest: str) -> str:
+    """A page's record is named by its id, if it has one, and by its payload, because ids can repeat."""
+    return f"{RECORD_PREFIX}{'' if page_id is None else page_id}:{digest}"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record without the payload if ``refers_to`` is given."""
-    name = f"<{RECORD_PREFIX}{page_id}>"
+    digest = payload_digest(payload)
+    name = f"<{record_name(page_id, digest)}>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": name, "WARC-Date": date,
         "WARC-Target-URI": "".join(url.split()) if url and url.split() else name[1:-1],
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "X-Payload-Length": len(payload), "Content-Type": "application/http; msgtype=response",
+        "WARC-Payload-Digest": f"sha1:{digest}", "X-Payload-Length": len(payload), "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:
-        fields |= {"WARC-Refers-To": f"<{RECORD_PREFIX}{refers_to}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
+        fields |= {"WARC-Refers-To": f"<{record_name(refers_to, digest)}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     block = http if refers_to is not None else http + payload
     head = "".join(f"{k}: {v}\r\n" for k, v in (fields | {"Content-Length": len(block)}).items())
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -62,7 +68,8 @@ def parse_record(data: bytes, at: int = 0) -> tuple[tuple, int]:
     head = data.index(b"\r\n\r\n", at)
     fields = dict(line.split(": ", 1) for line in data[at:head].decode().split("\r\n")[1:])
     begin, end = head + 4, head + 4 + int(fields["Content-Length"])
-    number = lambda name: int(fields[name][1 + len(RECORD_PREFIX):-1]) if name in fields else None
+    names = {name: fields[name][1 + len(RECORD_PREFIX):-1].split(":")[0] for name in ("WARC-Record-ID", "WARC-Refers-To") if name in fields}
+    number = lambda name: int(names[name]) if names.get(name) else None
     digest, length, payload = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"]), None
     if fields["WARC-Type"] == "response":
         payload = data[data.index(b"\r\n\r\n", begin) + 4:end]
@@ -106,11 +113,21 @@ class BundleWriter:
         self.out.close()
 
 
-def frames(uri: str) -> list[tuple[int, int]]:
-    """Start and compressed size of every frame, from the bundle's seek table alone."""
+def file_system(uri: str) -> tuple:
+    """The file system that a task opens a folder or file with, and the path there.
+
+    Spark's names for object stores and mounted folders are translated.
+    """
     from pyarrow.fs import FileSystem
 
-    files, path = FileSystem.from_uri(uri)
+    for theirs, ours in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "file:///dbfs/")):
+        uri = ours + uri.removeprefix(theirs) if uri.startswith(theirs) else uri
+    return FileSystem.from_uri(uri)
+
+
+def frames(uri: str) -> list[tuple[int, int]]:
+    """Start and compressed size of every frame, from the bundle's seek table alone."""
+    files, path = file_system(uri)
     with files.open_input_file(path) as bundle:
         size = bundle.size()
         count, _, magic = FOOTER.unpack(bundle.read_at(FOOTER.size, size - FOOTER.size))
@@ -126,9 +143,8 @@ def frames(uri: str) -> list[tuple[int, int]]:
 def read_frame(uri: str, start: int, length: int) -> bytes:
     """The raw records of one frame; the rest of the bundle isn't read."""
     import zstandard
-    from pyarrow.fs import FileSystem
 
-    files, path = FileSystem.from_uri(uri)
+    files, path = file_system(uri)
     with files.open_input_file(path) as bundle:
         return zstandard.ZstdDecompressor().decompress(bundle.read_at(length, start))
 
@@ -136,27 +152,29 @@ def read_frame(uri: str, start: int, length: int) -> bytes:
 def with_first_copies(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """``page_id``, ``url``, ``html`` and ``refers_to``: the smallest id with an equal payload, if that is another page.
 
-    Payloads under ``min_bytes`` refer to nothing.  Only digests are grouped.
+    Payloads under ``min_bytes`` refer to nothing.  Only digests are grouped.  Rows that
+    repeat id and payload are first copies both, and rows with one id and different
+    payloads are pages of their own.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    keys = stored(pages.where(F.octet_length(payload) >= min_bytes).select("page_id", F.unhex(F.sha2(payload, 256)).alias("digest")), "digests")
-    first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
-    copies = keys.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", "html").join(copies, "page_id", "left")
+    digest = F.unhex(F.sha2(payload, 256))
+    keys = stored(pages.where(F.octet_length(payload) >= min_bytes).select("page_id", digest.alias("digest")), "digests")
+    first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1 and refers_to is not null")
+    copies = keys.join(first, "digest").where("not page_id <=> refers_to").select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), "refers_to").distinct()
+    own = pages.select("page_id", "url", "html", digest.alias("_own"))
+    return own.join(copies, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")), "left").select("page_id", "url", "html", "refers_to")
 
 
 def write_bundles(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Writes a record per page into bundles under ``folder`` and returns the index of all records.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; a null html is an empty payload, a
-    null url becomes the record's name, and rows without an id are left out.  Each task
+    null url becomes the record's name, and a row without an id is named by its payload.  Each task
     writes files of its own; those of a failed attempt are removed and never indexed.
     """
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        files, root = FileSystem.from_uri(folder)
+        files, root = file_system(folder)
         files.create_dir(root, recursive=True)
         writer, path = None, ""
         try:
@@ -181,7 +199,7 @@ def write_bundles(pages: DataFrame, folder: str, min_bytes: int = 0, date: str =
                 writer.out.close()
                 files.delete_file(path)
 
-    return stored(with_first_copies(pages.where("page_id is not null"), min_bytes).mapInArrow(written, INDEX), "index")
+    return stored(with_first_copies(pages, min_bytes).mapInArrow(written, INDEX), "index")
 
 
 def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
