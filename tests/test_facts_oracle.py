@@ -2,7 +2,9 @@
 
 import pytest
 
-from thermocline.plans.facts import jobs
+from pyspark.sql import functions as F
+
+from thermocline.plans.facts import history, jobs
 from thermocline.plans.facts import statements as sql
 from tests.compare import assert_same_rows
 
@@ -85,3 +87,49 @@ def test_upsert_takes_the_rest_of_an_unfinished_month(spark, data_dir, duck, tmp
     jobs.upsert_monthly_deliveries(spark, facts.where("dayofmonth(loaded_at) <= 14"), codes, root)
     final = jobs.upsert_monthly_deliveries(spark, facts, codes, root).select(*jobs.FACT_COLUMNS)
     assert_same_rows(final, duck, sql.DEDUP_EMISSION_RECORDS_SQL)
+
+
+def test_record_history_matches_sql(spark, data_dir, odd_dir, duck, duck_odd):
+    for folder, con in ((data_dir, duck), (odd_dir, duck_odd)):
+        rows = history.emission_record_history(spark, folder)
+        assert_same_rows(rows, con, sql.EMISSION_RECORD_HISTORY_SQL)
+        current = rows.where("valid_to is null").select("record_id")
+        assert sorted(current.collect()) == sorted(jobs.dedup_emission_records(spark, folder).select("record_id").collect())
+
+
+def test_country_dimension_has_one_row_per_code(spark):
+    rows = [(3, "OTT", "Second", "A", False), (2, "OTT", "First", "B", False), (1, "OTT", "Sum", None, True), (4, "XXX", "World", None, True)]
+    codes = spark.createDataFrame(rows, "country_id bigint, code string, name string, continent string, is_aggregate boolean").withColumn("sub_region", F.lit("s"))
+    assert {(r.code, r.name) for r in jobs.country_dimension(codes).collect()} == {("OTT", "First"), ("XXX", "World")}
+
+
+def made_up_facts(spark, rows):
+    """Rows of id, label, year, value, revision and load date; everything else is the same."""
+    full = [(i, "d", "p", label, year, "Power", "CO2", value, "MtCO2", revision, f"{day} 12:00:00") for i, label, year, value, revision, day in rows]
+    schema = "record_id bigint, dataset_id string, provider string, country_label string, year int, sector string, gas string, value double, unit string, revision int, loaded_at string"
+    return spark.createDataFrame(full, schema).withColumn("loaded_at", F.col("loaded_at").cast("timestamp")).withColumn("notes", F.lit(None).cast("string"))
+
+
+def test_totals_follow_deliveries_and_resume_after_a_stop(spark, tmp_path, monkeypatch):
+    codes = spark.createDataFrame([(1, "AAA", "Aland", "C", "s", False), (2, "BBB", "Bland", "C", "s", False)],
+                                  "country_id bigint, code string, name string, continent string, sub_region string, is_aggregate boolean")
+    units = spark.createDataFrame([("MtCO2", "co2_mass", "MtCO2", 1.0, 0.0)], "unit string, quantity string, base_unit string, scale double, offset double")
+    facts = made_up_facts(spark, [
+        (1, "Aland", 2000, 1.0, 1, "2020-01-05"), (2, "Bland", 2000, 2.0, 1, "2020-01-06"), (3, "Aland", 2001, 3.0, 1, "2020-01-07"),
+        (4, "Aland", 2000, 5.0, 2, "2020-02-01"), (5, "Aland", 2001, float("nan"), 2, "2020-03-01"), (6, "Bland", 2000, 9.0, 0, "2020-03-02")])
+    real, calls = history.log_delivery_state, []
+
+    def stops(*args):
+        calls.append(args[-1])
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        real(*args)
+
+    monkeypatch.setattr(history, "log_delivery_state", stops)
+    with pytest.raises(RuntimeError):
+        history.refresh_totals_by_delivery(spark, facts, codes, units, str(tmp_path))
+    for _ in range(2):  # the second run has nothing left to do
+        rows = history.refresh_totals_by_delivery(spark, facts, codes, units, str(tmp_path)).collect()
+        assert {(r.code, r.year, r.total_mtco2, r.facts, str(r.refreshed_month)) for r in rows} == {
+            ("AAA", 2000, 5.0, 1, "2020-02-01"), ("BBB", 2000, 2.0, 1, "2020-01-01")}
+    assert len(calls) == 7

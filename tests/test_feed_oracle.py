@@ -2,7 +2,7 @@
 
 import pytest
 
-from thermocline.plans.feed import jobs
+from thermocline.plans.feed import jobs, neighbours
 from thermocline.plans.feed import statements as sql
 from tests.compare import assert_same_rows
 
@@ -34,3 +34,8 @@ def test_matches_sql(spark, data_dir, duck, name):
                                   "feed_partition_report", "station_reporting_gaps"])
 def test_matches_sql_on_odd_tables(spark, odd_dir, duck_odd, name):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck_odd, getattr(sql, name.upper() + "_SQL"))
+
+
+def test_neighbour_check_matches_sql(spark, data_dir, odd_dir, duck, duck_odd):
+    for folder, con in ((data_dir, duck), (odd_dir, duck_odd)):
+        assert_same_rows(neighbours.station_neighbour_check(spark, folder), con, sql.STATION_NEIGHBOUR_CHECK_SQL)

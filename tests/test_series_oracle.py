@@ -22,6 +22,7 @@ REPORTS = [
     "forecast_anomaly_trend",
     "series_coverage_report",
     "warm_month_streaks",
+    "harmonize_anomaly_series",
 ]
 
 

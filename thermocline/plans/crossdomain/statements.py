@@ -82,3 +82,16 @@ UNION ALL SELECT 'average_anomaly', NULL, (SELECT avg(v) FROM filled)
 UNION ALL SELECT 'max_anomaly', y, v FROM (SELECT * FROM filled ORDER BY v DESC, y, source_file LIMIT 1)
 UNION ALL SELECT 'min_anomaly', y, v FROM (SELECT * FROM filled ORDER BY v ASC, y, source_file LIMIT 1)
 """
+
+CLIMATE_FACT_TABLE_SQL = "WITH" + JOIN_CTE + """,
+anomalies AS (
+  SELECT o.code, c.Year AS year, avg(c.anomaly_c) AS mean_anomaly_c FROM celsius c JOIN owned o ON c.source_file = o.source_file
+  WHERE c.anomaly_c IS NOT NULL GROUP BY ALL
+),
+counts AS (SELECT code, year(start_day) AS year, count(*) AS disasters FROM events WHERE code IS NOT NULL AND start_day IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT code, year FROM country_rows UNION SELECT code, year FROM anomalies UNION SELECT code, year FROM counts)
+SELECT p.code, p.year, r.total_mtco2, a.mean_anomaly_c, coalesce(n.disasters, 0) AS disasters
+FROM pairs p LEFT JOIN country_rows r ON r.code = p.code AND r.year = p.year
+LEFT JOIN anomalies a ON a.code = p.code AND a.year = p.year LEFT JOIN counts n ON n.code = p.code AND n.year = p.year
+WHERE p.code IN (SELECT code FROM country_codes WHERE NOT is_aggregate)
+"""

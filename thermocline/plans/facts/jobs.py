@@ -13,6 +13,8 @@ holds a large share of all rows does not concentrate its rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,9 +127,16 @@ def star_facts(facts: DataFrame, codes: DataFrame, unit_factors: DataFrame) -> D
                          "value_mtco2").where(F.col("sector").isNotNull())
 
 
+def country_dimension(codes: DataFrame) -> DataFrame:
+    """One row per code: the country's rather than an aggregate's, then the one with the smallest id."""
+    columns = ["name", "continent", "sub_region", "is_aggregate"]
+    best = codes.groupBy("code").agg(F.min_by(F.struct(*columns), F.struct("is_aggregate", "country_id")).alias("row"))
+    return best.select("code", "row.*")
+
+
 def rollup(star: DataFrame, codes: DataFrame) -> DataFrame:
     """Totals and fact counts per year at country, continent and world level."""
-    dims = codes.select("code", "continent", "is_aggregate")
+    dims = country_dimension(codes).select("code", "continent", "is_aggregate")
     facts = star.join(bounded_broadcast(dims), on="code").where(~F.col("is_aggregate"))
     grouped = facts.rollup("year", "continent", "code").agg(
         F.sum("value_mtco2").alias("total_mtco2"),
@@ -220,9 +229,7 @@ def star_schema_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_root(spark, "star_schema_facts")
     write_table(star_facts(facts, codes, units), root, "gold", "emission_fact")
     stored = read_table(spark, root, "gold", "emission_fact")
-    country_dim = codes.join(stored.select("code").distinct(), on="code", how="left_semi").select(
-        "code", "name", "continent", "sub_region", "is_aggregate")
-    write_table(country_dim, root, "gold", "country_dim")
+    write_table(country_dimension(codes).join(stored.select("code").distinct(), on="code", how="left_semi"), root, "gold", "country_dim")
     write_table(stored.select("year").distinct(), root, "gold", "year_dim")
     return stored.select("code", "year", "sector", "dataset_id", "value_mtco2")
 
@@ -268,7 +275,7 @@ def top_emitters_per_continent(spark: SparkSession, data_dir: str, k: int = 3) -
     """The ``k`` largest all-year emitters of each continent."""
     _, codes, _ = _inputs(spark, data_dir)
     totals = country_rows(spark, data_dir).groupBy("code").agg(F.sum("total_mtco2").alias("total_mtco2"))
-    countries = codes.where(~F.col("is_aggregate")).select("code", "continent")
+    countries = country_dimension(codes).where(~F.col("is_aggregate")).select("code", "continent")
     with_continent = totals.join(bounded_broadcast(countries), on="code")
     ranked = top_k_per_group(with_continent, ["continent"], [rank_value("total_mtco2").desc(), F.col("code").asc()], k)
     return ranked.select("continent", "rank", "code", "total_mtco2")
@@ -367,10 +374,13 @@ def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return latest_per_key(stored.unionByName(delivery))
 
 
-def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: DataFrame, root: str,
-                              table: str = "emission_records") -> DataFrame:
+def merged_deliveries(spark: SparkSession, facts: DataFrame, codes: DataFrame, root: str,
+                      table: str = "emission_records") -> Iterator[tuple[str, int, int]]:
     """Merge the deliveries of each loaded_at month, in month order, into a silver table.
 
+    Yields each delivery (month, row count and latest ``loaded_at``) once the table
+    holds it, and merges the next one only then.
+
     The table is partitioned by emission year.  For each month the merge log
     records two states.  ``staged``: the delivery's best row per key has been
     merged with the stored rows of the years it touches and written to a
@@ -392,21 +402,37 @@ def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: Data
     for month, rows, latest in delivered.orderBy("delivery").collect():
         known = (month, rows, latest)
         if (*known, "merged") in states:
+            yield known
             continue
         staging = f"{root.rstrip('/')}/silver/_staging_{table}/{month}-{rows}-{latest}"
         if (*known, "staged") not in states:
-            delivery = latest_per_key(keyed_facts(facts.where(_loaded_in(month)), codes)).select(*columns)
+            delivery = latest_per_key(keyed_facts(facts.where(loaded_in(month)), codes)).select(*columns)
             years = [r["year"] for r in delivery.select("year").distinct().collect()]
             stored = _stored_years(spark, data_path, years, delivery.schema)
             merge_delivery(stored.select(*columns), delivery).write.mode("overwrite").parquet(staging)
             log_delivery_state(spark, log_path, known, "staged")
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(data_path))
+        replace_years(spark.read.parquet(staging), data_path)
         log_delivery_state(spark, log_path, known, "merged")
-    return spark.read.parquet(data_path)
+        yield known
+
+
+def upsert_monthly_deliveries(spark: SparkSession, facts: DataFrame, codes: DataFrame, root: str,
+                              table: str = "emission_records") -> DataFrame:
+    """The silver table after all deliveries; see :func:`merged_deliveries`."""
+    for _ in merged_deliveries(spark, facts, codes, root, table):
+        pass
+    return spark.read.parquet(table_path(root, "silver", table))
+
+
+def replace_years(rows: DataFrame, path: str) -> None:
+    """Replace the partitions of a table that ``rows`` has years of.
+
+    Rebalancing gives each year few files, and a large year several tasks.
+    """
+    rows.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
-def _loaded_in(month: str) -> F.Column:
+def loaded_in(month: str) -> F.Column:
     """Rows loaded in a UTC month ``yyyy-MM``, as a range that the scan can skip files by."""
     year, number = map(int, month.split("-"))
     following = f"{year + number // 12:04}-{number % 12 + 1:02}"

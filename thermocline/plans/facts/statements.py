@@ -210,3 +210,32 @@ FROM emission_facts
 """
 
 UPSERT_EMISSION_RECORDS_SQL = DEDUP_EMISSION_RECORDS_SQL
+
+# A record is current from its load on if no better one of its key was loaded by then.
+EMISSION_RECORD_HISTORY_SQL = _WITH + """,
+versions AS (SELECT DISTINCT record_id, dataset_id, country, year, sector_key, value, unit, revision, loaded_at FROM keyed),
+current_once AS (
+  SELECT * FROM versions v WHERE NOT EXISTS (
+    SELECT 1 FROM versions o
+    WHERE o.dataset_id = v.dataset_id AND o.country = v.country AND o.year IS NOT DISTINCT FROM v.year AND o.sector_key = v.sector_key
+      AND o.loaded_at <= v.loaded_at
+      AND (o.revision, o.loaded_at, o.record_id) > (v.revision, v.loaded_at, v.record_id))
+)
+SELECT record_id, dataset_id, country, year, sector_key AS sector, value, unit, revision, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY dataset_id, country, year, sector_key ORDER BY loaded_at) AS valid_to
+FROM current_once
+"""
+
+INCREMENTAL_GOLD_TOTALS_SQL = _WITH + """,
+monthly AS (
+  SELECT dataset_id, country, year, sector_key, code, date_trunc('month', timezone('UTC', loaded_at)) AS m,
+         max(struct_pack(a := revision, b := loaded_at, c := record_id)) AS best
+  FROM keyed GROUP BY ALL
+),
+kept AS (
+  SELECT *, max(best) OVER (PARTITION BY dataset_id, country, year, sector_key ORDER BY m) AS best_so_far FROM monthly
+),
+touched AS (SELECT code, year, max(m) AS m FROM kept WHERE best = best_so_far GROUP BY code, year)
+SELECT r.name AS code, r.year, r.total_mtco2, r.facts, CAST(t.m AS DATE) AS refreshed_month
+FROM rollup_rows r JOIN touched t ON r.level = 'country' AND r.name = t.code AND r.year = t.year
+"""

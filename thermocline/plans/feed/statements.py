@@ -173,3 +173,20 @@ SELECT reading_id, station, observed_at, variable, qc, value_base, base_unit,
        CAST(timezone('UTC', observed_at) AS DATE) AS day
 FROM conv
 """
+
+# Compares all pairs of stations.
+STATION_NEIGHBOUR_CHECK_SQL = _WITH + """,
+places AS (
+  SELECT upper(trim(station_code)) AS station, arg_min(radians(latitude), station_id) AS lat, arg_min(radians(longitude), station_id) AS lon
+  FROM stations GROUP BY ALL
+),
+near AS (
+  SELECT a.station, b.station AS neighbour FROM places a JOIN places b ON a.station <> b.station
+  QUALIFY row_number() OVER (PARTITION BY a.station ORDER BY
+    pow(sin((b.lat - a.lat) / 2), 2) + cos(b.lat) * cos(a.lat) * pow(sin((b.lon - a.lon) / 2), 2), b.station) <= 5
+)
+SELECT d.station, d.day, any_value(d.daily_mean_c) AS daily_mean_c, avg(o.daily_mean_c) AS neighbour_mean_c, count(*) AS neighbours,
+       any_value(d.daily_mean_c) - avg(o.daily_mean_c) AS difference_c
+FROM day_means d JOIN near n ON n.station = d.station JOIN day_means o ON o.station = n.neighbour AND o.day = d.day
+GROUP BY d.station, d.day HAVING count(*) >= 3
+"""

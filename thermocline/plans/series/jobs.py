@@ -312,6 +312,40 @@ def exact_copies(lines: DataFrame, pairs: DataFrame) -> DataFrame:
         "source_file", F.col("candidate").alias("copy_of"))
 
 
+def copied_files(lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``source_file`` and ``copy_of`` for every file whose lines all equal those of an earlier file."""
+    first_of = profiles.groupBy("n", "h1", "h2").agg(F.min("source_file").alias("candidate"))
+    candidates = profiles.join(first_of, on=["n", "h1", "h2"]).where(F.col("candidate") < F.col("source_file"))
+    return exact_copies(lines, candidates.select("source_file", "candidate"))
+
+
+def harmonized_series(lines: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    """One monthly series (degC) per title from all its files, against a common base period.
+
+    Every file is moved by its own monthly means over the base years, so its unit and
+    base period no longer matter, and months without a value in those years are left out.
+    Copies of other files don't count, nor do files without a title; a month counts once
+    per file, by its first record, and each file weighs the same.
+    """
+    profiles = file_profiles(lines)
+    own = profiles.where("title is not null").join(copied_files(lines, profiles), "source_file", "left_anti").select("source_file", "title", "units")
+    records = calendar_months(observed(anomaly_records(lines, profiles.select("source_file", "missing_code")))).join(own, "source_file")
+    value = (F.col("Temperature_Anomaly") * unit_factor(F.col("units"))).alias("value")
+    months = records.select("title", "source_file", "Year", "Month", "line_no", value).where("value is not null").groupBy(
+        "title", "source_file", "Year", "Month").agg(F.min_by("value", "line_no").alias("value"))
+    # At most one value a year stands in each window.
+    normal = F.avg(F.when(F.col("Year").between(first_year, last_year), F.col("value"))).over(Window.partitionBy("title", "source_file", "Month"))
+    rebased = months.withColumn("rebased", F.col("value") - normal).where("rebased is not null")
+    return rebased.groupBy("title", "Year", "Month").agg(F.avg("rebased").alias("anomaly_c"), F.count(F.lit(1)).alias("files"))
+
+
+def harmonize_anomaly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged series of all titles to the gold layer and return them."""
+    root = job_root(spark, "harmonize_anomaly_series")
+    write_table(harmonized_series(load_table(spark, data_dir, "series_lines")), root, "gold", "harmonized_anomalies")
+    return read_table(spark, root, "gold", "harmonized_anomalies")
+
+
 def warm_month_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file the longest run of calendar months above the base period, and the run it ends in.
 
@@ -358,13 +392,7 @@ def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(period).alias("last_period"),
         (F.max(month_index) - F.min(month_index) + 1 - F.count(month_index)).alias("absent_months"),
     )
-    first_of = profiles.groupBy("n", "h1", "h2").agg(F.min("source_file").alias("first_file"))
-    candidates = profiles.join(first_of, on=["n", "h1", "h2"]).select(
-        "source_file", "title", "units", "base_period",
-        F.when(F.col("first_file") < F.col("source_file"), F.col("first_file")).alias("candidate"))
-    confirmed = exact_copies(lines, candidates.where(F.col("candidate").isNotNull())
-                             .select("source_file", "candidate"))
-    copies = candidates.join(confirmed, on="source_file", how="left").drop("candidate")
+    copies = profiles.select("source_file", "title", "units", "base_period").join(copied_files(lines, profiles), on="source_file", how="left")
     out = copies.join(stats, "source_file", "left")
     return out.select(
         "source_file", "title", "units", "base_period",

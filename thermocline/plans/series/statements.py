@@ -179,3 +179,17 @@ FROM meta m LEFT JOIN stats s ON m.source_file = s.source_file
 LEFT JOIN rep r ON m.source_file = r.source_file
 LEFT JOIN copies c ON m.source_file = c.source_file
 """
+
+HARMONIZE_ANOMALY_SERIES_SQL = _WITH + """,
+content AS (SELECT file_path, string_agg(line_no || ':' || line, chr(10) ORDER BY line_no) AS body FROM series_lines GROUP BY file_path),
+own AS (SELECT min(file_path) AS source_file FROM content GROUP BY body),
+months AS (
+  SELECT o.source_file, m.title, o.Year, o.Month,
+         arg_min(o.Temperature_Anomaly * CASE WHEN m.units = 'Degrees Fahrenheit' THEN 5.0 / 9.0 ELSE 1.0 END, o.line_no) AS value
+  FROM observed o JOIN own USING (source_file) JOIN meta m ON m.source_file = o.source_file
+  WHERE m.title IS NOT NULL AND m.units IN ('Degrees Celsius', 'Kelvin', 'Degrees Fahrenheit') AND o.Month BETWEEN 1 AND 12 GROUP BY ALL
+),
+normals AS (SELECT source_file, Month, avg(value) AS normal FROM months WHERE Year BETWEEN 1991 AND 2020 GROUP BY ALL)
+SELECT m.title, m.Year, m.Month, avg(m.value - n.normal) AS anomaly_c, count(*) AS files
+FROM months m JOIN normals n ON m.source_file = n.source_file AND m.Month = n.Month GROUP BY ALL
+"""
