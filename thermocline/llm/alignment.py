@@ -12,6 +12,7 @@ different tasks and composed as a tree.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import accumulate
@@ -32,7 +33,7 @@ RANGE_BYTES = 1 << 16
 # Neighbouring fragments that one step of the tree composes.
 FAN_IN = 16
 # Parts of texts that one worker remembers before it starts afresh.
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 150_000
 # New parts that are tokenized together, and bytes of texts that are aligned together.
 LEARNED_AT_ONCE = 8192
 SLICE_BYTES = 1 << 19
@@ -220,7 +221,11 @@ def closed(whole: Fragment, aligner: Aligner) -> Alignment:
 
 @lru_cache(maxsize=1)
 def process_aligner(a_path: str, b_path: str) -> Aligner:
-    """The process's aligner: a worker's later tasks find the parts of its earlier ones."""
+    """The process's aligner: a worker's later tasks find the parts of its earlier ones.
+
+    Spark runs a task per core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(a_path, b_path)
 
 
@@ -248,24 +253,21 @@ def _aligned_by_ranges(texts: DataFrame, a_path: str, b_path: str, range_bytes:
             for *keys, data in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3), strict=True):
                 yield _fragment_rows([(*keys, fragment(data.as_py(), aligner))])
 
-    def composed(group: pa.Table) -> pa.Table:
-        aligner, rows = process_aligner(a_path, b_path), group.sort_by("range").to_pylist()
-        whole = reduce(lambda x, y: compose(x, y, aligner), map(_read_fragment, rows))
-        return pa.Table.from_batches([_fragment_rows([(rows[0]["row"], rows[0]["doc_id"], rows[0]["range"] // FAN_IN, whole)])])
+    def composed(last: bool):
+        def joined(group: pa.Table) -> pa.Table:
+            aligner, rows = process_aligner(a_path, b_path), group.sort_by("range").to_pylist()
+            whole = reduce(lambda x, y: compose(x, y, aligner), map(_read_fragment, rows))
+            whole = Fragment(b"", closed(whole, aligner)) if last else whole
+            return pa.Table.from_batches([_fragment_rows([(rows[0]["row"], rows[0]["doc_id"], rows[0]["range"] // FAN_IN, whole)])])
 
-    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = process_aligner(a_path, b_path)
-        for batch in batches:
-            for row in batch.to_pylist():
-                done = Fragment(b"", closed(_read_fragment(row), aligner))
-                yield _fragment_rows([(row["row"], row["doc_id"], 0, done)]).select(["doc_id", *Alignment._fields])
+        return joined
 
     fragments = stored(ranges.repartition("row", "range").mapInArrow(opened, _FRAGMENT), "fragments")
     last = fragments.agg(F.max("range")).first()[0] or 0
-    while last:  # one level of the tree
-        fragments = fragments.groupBy("row", F.expr(f"range div {FAN_IN}")).applyInArrow(composed, _FRAGMENT)
+    while last:  # one level of the tree; every document here has two ranges at least
+        fragments = fragments.groupBy("row", F.expr(f"range div {FAN_IN}")).applyInArrow(composed(last < FAN_IN), _FRAGMENT)
         last //= FAN_IN
-    return fragments.mapInArrow(finished, f"doc_id bigint, {_MEASURES}")
+    return fragments.select("doc_id", *Alignment._fields)
 
 
 def aligned(docs: DataFrame, a_path: str, b_path: str, id_column: str = "doc_id", text_column: str = "text", range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -281,10 +283,10 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, id_column: str = "doc_id"
         aligner = process_aligner(a_path, b_path)
         nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
         for batch in batches:
-            text = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
-            text = pc.if_else(pc.equal(text, nothing), nothing, pc.binary_join_element_wise(nothing, text, space))
-            for begin, end in slices(text, SLICE_BYTES):
-                done = aligner.align(text.slice(begin, end - begin))
+            for begin, end in slices(batch.column(1), SLICE_BYTES):
+                text = pc.fill_null(batch.column(1).slice(begin, end - begin).cast(pa.large_string()), "")
+                text = pc.if_else(pc.equal(text, nothing), nothing, pc.binary_join_element_wise(nothing, text, space))
+                done = aligner.align(text)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), *done.columns], names=["doc_id", *done.schema.names])
 
     short = texts.where(~is_long).mapInArrow(found, f"doc_id bigint, {_MEASURES}")
