@@ -21,7 +21,7 @@ REPORT_MODULES = {
         "ingest_anomaly_series", "refine_anomalies", "anomaly_trend", "drop_missing_anomalies",
         "yearly_mean_anomaly", "decade_trend", "monthly_climatology", "warmest_month_per_year",
         "rolling_12_month_anomaly", "record_warm_years", "extreme_anomaly_months", "standardize_anomaly_units",
-        "forecast_anomaly_trend", "series_coverage_report"],
+        "forecast_anomaly_trend", "series_coverage_report", "harmonize_anomaly_series"],
     "thermocline.plans.series.model": ["train_anomaly_regressor", "anomaly_model_report"],
     "thermocline.plans.facts.jobs": [
         "resolve_country_labels", "dedup_emission_records", "standardize_emission_units", "emissions_by_sector",
@@ -30,6 +30,7 @@ REPORT_MODULES = {
         "top_emitters_per_continent", "forecast_emission_trend", "orphan_country_labels",
         "provider_quality_report", "revision_changes", "null_profile", "verify_written_table",
         "wide_emission_panel", "upsert_emission_records"],
+    "thermocline.plans.facts.history": ["emission_record_history", "incremental_gold_totals"],
     "thermocline.plans.disasters.jobs": [
         "standardize_event_dates", "dedup_disaster_events", "disaster_occurrence_map",
         "disaster_impact_by_type_year"],
@@ -39,9 +40,10 @@ REPORT_MODULES = {
         "late_reading_report", "feed_partition_report", "country_daily_temperature", "station_daily_anomaly",
         "station_temperature_trend", "approx_reading_quantiles", "approx_distinct_stations_per_country",
         "approx_top_stations", "feed_field_presence", "write_partitioned_readings"],
+    "thermocline.plans.feed.neighbours": ["station_neighbour_check"],
     "thermocline.plans.crossdomain.jobs": [
         "join_emissions_anomaly", "emissions_anomaly_correlation", "disaster_vs_anomaly_by_country",
-        "country_coverage_matrix", "summary_report"],
+        "country_coverage_matrix", "summary_report", "climate_fact_table"],
     "thermocline.plans.layers.jobs": ["layered_refresh"],
 }
 
