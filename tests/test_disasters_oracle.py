@@ -2,7 +2,7 @@
 
 import pytest
 
-from thermocline.plans.disasters import jobs
+from thermocline.plans.disasters import episodes, jobs
 from thermocline.plans.disasters import statements as sql
 from tests.compare import assert_same_rows
 
@@ -18,3 +18,8 @@ def test_matches_sql(spark, data_dir, duck, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_matches_sql_on_odd_tables(spark, odd_dir, duck_odd, name):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck_odd, getattr(sql, name.upper() + "_SQL"))
+
+
+def test_episodes_match_sql(spark, data_dir, odd_dir, duck, duck_odd):
+    for folder, con in ((data_dir, duck), (odd_dir, duck_odd)):
+        assert_same_rows(episodes.disaster_episodes(spark, folder), con, sql.DISASTER_EPISODES_SQL)

@@ -4,7 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from thermocline.plans.facts import history, jobs
+from thermocline.plans.facts import history, jobs, units
 from thermocline.plans.facts import statements as sql
 from tests.compare import assert_same_rows
 
@@ -133,3 +133,8 @@ def test_totals_follow_deliveries_and_resume_after_a_stop(spark, tmp_path, monke
         assert {(r.code, r.year, r.total_mtco2, r.facts, str(r.refreshed_month)) for r in rows} == {
             ("AAA", 2000, 5.0, 1, "2020-02-01"), ("BBB", 2000, 2.0, 1, "2020-01-01")}
     assert len(calls) == 7
+
+
+def test_recovered_units_match_sql(spark, data_dir, odd_dir, duck, duck_odd):
+    for folder, con in ((data_dir, duck), (odd_dir, duck_odd)):
+        assert_same_rows(units.recover_unknown_units(spark, folder), con, sql.RECOVER_UNKNOWN_UNITS_SQL)

@@ -30,6 +30,10 @@ REPORT_MODULES = {
         "top_emitters_per_continent", "forecast_emission_trend", "orphan_country_labels",
         "provider_quality_report", "revision_changes", "null_profile", "verify_written_table",
         "wide_emission_panel", "upsert_emission_records"],
+    "thermocline.plans.series.breaks": ["anomaly_trend_breaks"],
+    "thermocline.plans.series.seasonal": ["forecast_monthly_anomaly"],
+    "thermocline.plans.facts.suggestions": ["suggest_country_codes"],
+    "thermocline.plans.facts.units": ["recover_unknown_units"],
     "thermocline.plans.facts.history": ["emission_record_history", "incremental_gold_totals"],
     "thermocline.plans.disasters.jobs": [
         "standardize_event_dates", "dedup_disaster_events", "disaster_occurrence_map",
@@ -40,11 +44,15 @@ REPORT_MODULES = {
         "late_reading_report", "feed_partition_report", "country_daily_temperature", "station_daily_anomaly",
         "station_temperature_trend", "approx_reading_quantiles", "approx_distinct_stations_per_country",
         "approx_top_stations", "feed_field_presence", "write_partitioned_readings"],
+    "thermocline.plans.disasters.episodes": ["disaster_episodes"],
     "thermocline.plans.feed.neighbours": ["station_neighbour_check"],
+    "thermocline.plans.feed.grid": ["gridded_daily_temperature"],
+    "thermocline.plans.feed.activity": ["active_station_rollup"],
     "thermocline.plans.crossdomain.jobs": [
         "join_emissions_anomaly", "emissions_anomaly_correlation", "disaster_vs_anomaly_by_country",
         "country_coverage_matrix", "summary_report", "climate_fact_table"],
     "thermocline.plans.layers.jobs": ["layered_refresh"],
+    "thermocline.plans.layers.release": ["publish_dashboard_release"],
 }
 
 

@@ -42,3 +42,20 @@ SELECT kind AS event_type, CAST(year(start_day) AS INTEGER) AS year, count(*) AS
        sum(damage_kusd) AS damage_kusd, count(damage_kusd) AS events_with_damage
 FROM events WHERE start_day IS NOT NULL GROUP BY ALL
 """
+
+DISASTER_EPISODES_SQL = "WITH" + DISASTERS_CTE + """,
+records AS (
+  SELECT code, kind, start_day, greatest(start_day, coalesce(""" + _DATE.format(x="end_date") + """, start_day)) AS last_day,
+         event_id, lower(trim(source)) AS source, deaths, affected, CASE WHEN NOT isnan(damage_kusd) THEN damage_kusd END AS damage_kusd
+  FROM events WHERE code IS NOT NULL AND start_day IS NOT NULL
+),
+begun AS (
+  SELECT *, coalesce(start_day > max(last_day) OVER (PARTITION BY code, kind ORDER BY start_day, event_id
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins
+  FROM records
+),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY code, kind ORDER BY start_day, event_id) AS episode FROM begun)
+SELECT code, kind AS event_type, min(start_day) AS first_day, max(last_day) AS last_day, count(*) AS records,
+       count(DISTINCT source) AS sources, max(deaths) AS deaths, max(affected) AS affected, max(damage_kusd) AS damage_kusd
+FROM numbered GROUP BY code, kind, episode
+"""

@@ -239,3 +239,23 @@ touched AS (SELECT code, year, max(m) AS m FROM kept WHERE best = best_so_far GR
 SELECT r.name AS code, r.year, r.total_mtco2, r.facts, CAST(t.m AS DATE) AS refreshed_month
 FROM rollup_rows r JOIN touched t ON r.level = 'country' AND r.name = t.code AND r.year = t.year
 """
+
+RECOVER_UNKNOWN_UNITS_SQL = _WITH + """,
+lost AS (
+  SELECT record_id, provider, unit, value, code, year, sector_name AS sector FROM converted
+  WHERE code IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+    AND NOT EXISTS (SELECT 1 FROM factors x WHERE x.unit = converted.unit)
+),
+consensus AS (SELECT code, year, sector, median(value_mtco2) AS reference FROM star GROUP BY code, year, sector),
+misfits AS (
+  SELECT provider, l.unit, x.unit AS candidate, x.scale, avg(abs(ln(value * x.scale / reference))) AS misfit
+  FROM lost l JOIN consensus c USING (code, year, sector) CROSS JOIN factors x
+  WHERE (value > 0 AND reference > 0) OR (value < 0 AND reference < 0)
+  GROUP BY provider, l.unit, x.unit, x.scale
+),
+best AS (
+  SELECT provider, unit, candidate, scale FROM misfits
+  QUALIFY row_number() OVER (PARTITION BY provider, unit ORDER BY misfit, candidate) = 1
+)
+SELECT record_id, l.provider, l.unit, b.candidate AS inferred_unit, value * b.scale AS value_mtco2
+FROM lost l LEFT JOIN best b ON l.provider IS NOT DISTINCT FROM b.provider AND l.unit IS NOT DISTINCT FROM b.unit"""

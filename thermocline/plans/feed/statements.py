@@ -190,3 +190,40 @@ SELECT d.station, d.day, any_value(d.daily_mean_c) AS daily_mean_c, avg(o.daily_
 FROM day_means d JOIN near n ON n.station = d.station JOIN day_means o ON o.station = n.neighbour AND o.day = d.day
 GROUP BY d.station, d.day HAVING count(*) >= 3
 """
+
+GRIDDED_DAILY_TEMPERATURE_SQL = _WITH + """,
+places AS (
+  SELECT upper(trim(station_code)) AS station, arg_min({'lat': latitude, 'lon': longitude}, station_id) AS place FROM stations GROUP BY ALL
+),
+cells AS (
+  SELECT station, CASE WHEN place.lat = 90 THEN 85 ELSE CAST(floor(place.lat / 5) * 5 AS INTEGER) END AS south_lat,
+         CASE WHEN place.lon = 180 THEN -180 ELSE CAST(floor(place.lon / 5) * 5 AS INTEGER) END AS west_lon
+  FROM places WHERE place.lat BETWEEN -90 AND 90 AND place.lon BETWEEN -180 AND 180
+),
+means AS (
+  SELECT day, south_lat, west_lon, avg(daily_mean_c) AS mean_temp_c, count(*) AS stations,
+         sin(radians(south_lat + 5)) - sin(radians(south_lat)) AS area
+  FROM day_means JOIN cells USING (station) GROUP BY day, south_lat, west_lon
+)
+SELECT day, south_lat, west_lon, mean_temp_c, stations, area / sum(area) OVER (PARTITION BY day) AS area_share FROM means
+"""
+
+# Exact counts, which the estimates come near.
+ACTIVE_STATIONS_SQL = _WITH + """,
+located AS (
+  SELECT upper(trim(station_code)) AS station, arg_min(upper(trim(country_code)), station_id) AS country
+  FROM stations WHERE country_code IS NOT NULL GROUP BY ALL
+),
+continents AS (SELECT code AS country, arg_min({'name': continent}, {'a': is_aggregate, 'b': country_id}).name AS continent FROM country_codes GROUP BY code),
+active AS (
+  SELECT DISTINCT station, country, continent, CAST(timezone('UTC', observed_at) AS DATE) AS day
+  FROM readings JOIN located USING (station) LEFT JOIN continents USING (country)
+),
+levels AS (
+  SELECT 'country' AS level, country AS name, station, day FROM active
+  UNION ALL SELECT 'continent', continent, station, day FROM active
+  UNION ALL SELECT 'world', 'World', station, day FROM active
+)
+SELECT level, name, period, CAST(date_trunc(period, day) AS DATE) AS period_start, count(DISTINCT station) AS stations
+FROM levels CROSS JOIN (VALUES ('day'), ('month'), ('year')) p(period) GROUP BY ALL
+"""

@@ -88,8 +88,9 @@ def train_and_score(series_lines: DataFrame, model_path: str | None = None):
         trial = build_regressor().fit(fit_part)
         scored = with_baseline(trial.transform(hold_out), fit_part)
         use_model = rmse(scored, "prediction") <= rmse(scored, "baseline")
-    final = build_regressor().fit(train) if use_model else None
-    scored = final.transform(test) if final is not None else test.withColumn("prediction", F.lit(None).cast("double"))
+    # The fitted model is saved even where the file means predict better.
+    final = build_regressor().fit(train) if use_model or (model_path and not train.isEmpty()) else None
+    scored = final.transform(test) if use_model else test.withColumn("prediction", F.lit(None).cast("double"))
     scored = with_baseline(scored, train)
     predicted = F.coalesce(F.col("prediction"), F.col("baseline")) if use_model else F.col("baseline")
     out = scored.select("source_file", "line_no", F.col("anomaly_c").alias("actual_c"),
