@@ -80,8 +80,7 @@ def documents_judged_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts by form, a digest of their places, and all places."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    ratios = secret_scan.train(secret_scan.random_strings(), secret_scan.ordinary_pairs(docs))
-    return secret_scan.scan_secrets(docs, ratios).select(
+    return secret_scan.scan_secrets(docs, secret_scan.trained()).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
 
 

@@ -1,7 +1,8 @@
 """Finds credentials in text: by their form, and by how random they look.
 
 Two character Markov models, one of random strings and one of ordinary paths and
-identifiers, are trained on labelled samples.  A long token is a secret if the
+identifiers, are trained on labelled samples, so what a text holds decides alone
+which secrets are found in it.  A long token is a secret if the
 first explains it better than the second, by the logarithm of their ratio.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterable, Iterator
+from importlib.resources import files
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -32,20 +35,25 @@ TOKEN_LENGTH = 20
 # A secret's log-likelihood ratio per character, at least.
 RANDOM_FROM = 0.3
 
-# The ordinary model learns from words of so many letters at least.
-WORD_LENGTH = 3
 ALPHABETS = ("0123456789abcdef", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/")
 RANDOM_SAMPLES = 4000
+ORDINARY_SAMPLES = 12000
+
+# Words that paths, identifiers and compounds are made of, besides English ones from the license texts.
+WORDS = """
+    admin api archive article async auth backup batch blog buffer build cache callback category checkout client cloud column comment commit component config
+    connection content context controller customer database debug default deploy device docs download email error event export factory feature filter folder
+    gallery global handler header hidden html http image import index install instance invoice item javascript json kernel layout library listener login media
+    message metadata mobile module network news node order package page parser password payload pixel plugin post product profile project query queue record
+    region registry release request response result runtime schema script search season server service session settings shipping socket sport static status
+    storage stream style summary system table tag temp template test thread thumbnail title token update upload user util value video view weather website widget
+    abschnitt arbeit bildung entwicklung forschung gemeinschaft geschichte gesellschaft gesundheit jahr kinder landschaft regierung schaft sicherheit stadt
+    straße verwaltung versicherung wasser wirtschaft zeitung zusammen
+    actualité bibliothèque compte développement enseignement environnement gouvernement histoire internationale liberté ministère produits recherche société
+    ayuntamiento ciudad conocimiento desarrollo educación empresa información investigación noticias responsabilidad servicios trabajo universidad usuario
+""".split()
 
-# Ordinary tokens join their parts by these characters, with these shares; 0 is the token's end.  The rest follows directly.
-JOINTS = {"\0": 0.2, "/": 0.25, "-": 0.2, "_": 0.2, "=": 0.03, "+": 0.02}
-CAPITALS = 0.1
-# Numbers as they stand in paths and identifiers: years, months and days, counters, longer ids.
-NUMBERS = [*map(str, range(1990, 2030)), *(f"{i:02}" for i in range(1, 32)), *map(str, range(1, 100, 3)), *map(str, range(100, 1000, 37)), *map(str, range(10_007, 10**6, 39_989))]
-
-_UPPER = np.array([ord(chr(i).upper()) for i in range(128)])
 _LONG = byte_table(TOKEN_CHARACTERS.encode())
-_LETTER = byte_table(string.ascii_letters.encode())
 
 
 def pairs(strings: Iterable[str]) -> np.ndarray:
@@ -57,40 +65,9 @@ def pairs(strings: Iterable[str]) -> np.ndarray:
     return counts
 
 
-def joined(words: np.ndarray) -> np.ndarray:
-    """Character pairs of ordinary tokens: paths and identifiers made of words and numbers.
-
-    ``words`` has the pairs of single words.  They occur as they are and in capitals, a
-    number stands for every fourth, and each part is followed by another or ends the token.
-    """
-    upper = np.zeros_like(words)
-    np.add.at(upper, (_UPPER[:, None], _UPPER[None, :]), words)
-    numbers = pairs(NUMBERS)
-    words = (1 - CAPITALS) * words + CAPITALS * upper
-    parts = words + numbers * (words[0].sum() / 4 / len(NUMBERS))
-    first, last = parts[0].copy(), parts[:, 0].copy()
-    out = parts.copy()
-    out[0], out[:, 0] = 0, 0
-    for character, share in JOINTS.items():
-        out[:, ord(character)] += share * last
-        out[ord(character)] += share * first
-        if character != "\0":  # rules and blanks to fill in
-            out[ord(character), ord(character)] += share * first.sum() / 4
-    if first.sum():  # camel case, and a number right after a word
-        capital = np.bincount(_UPPER, first, 128)
-        out += (1 - sum(JOINTS.values())) * np.outer(last, capital) / first.sum()
-    return out
-
-
-def train(random: Iterable[str], words: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratios of character pairs, from random strings and the pairs of ordinary words.
-
-    However many words there are, they count as much as the random strings at most, so
-    a rare pair weighs the same in a corpus of any size.
-    """
-    one, two = pairs(random), joined(words)
-    two *= min(1, one.sum() / max(two.sum(), 1))
-    one, two = ((x + 1) / (x + 1).sum(1, keepdims=True) for x in (one, two))
+def train(random: Iterable[str], ordinary: Iterable[str]) -> np.ndarray:
+    """Log-likelihood ratios of character pairs, from samples labelled random and ordinary."""
+    one, two = ((x + 1) / (x + 1).sum(1, keepdims=True) for x in (pairs(random), pairs(ordinary)))
     return np.log(one) - np.log(two)
 
 
@@ -106,42 +83,29 @@ def random_strings(count: int = RANDOM_SAMPLES, seed: int = 0) -> list[str]:
     return ["".join(draw.choice(list(ALPHABETS[i % len(ALPHABETS)]), draw.integers(20, 65))) for i in range(count)]
 
 
-def pairs_in_words(texts: pa.Array) -> np.ndarray:
-    """The character pairs of all words of a column, as :func:`pairs` counts them.
-
-    A word is a run of token characters that are all letters, and too short to be scanned itself.
-    """
-    counts = np.zeros((128, 128), np.int64)
-    for at, to in slices(texts):
-        data, borders = text_bytes(texts.slice(at, to - at))
-        first, last, _ = runs(_LONG[data], borders)
-        others = np.concatenate([[0], np.cumsum(~_LETTER[data])])
-        word = (others[first] == others[last]) & (last - first >= WORD_LENGTH) & (last - first < TOKEN_LENGTH)
-        first, last = first[word], last[word]
-        follows = np.zeros(len(data) + 1, np.int8)  # 1 where a character follows another one of its word
-        follows[first + 1] += 1
-        follows[last] -= 1
-        second = np.flatnonzero(np.cumsum(follows, dtype=np.int8))
-        counts += np.bincount(data[second - 1].astype(np.int64) * 128 + data[second], minlength=128 * 128).reshape(128, 128)
-        counts[0] += np.bincount(data[first], minlength=128)
-        counts[:, 0] += np.bincount(data[last - 1], minlength=128)
-    return counts
+def ordinary_strings(count: int = ORDINARY_SAMPLES, seed: int = 0) -> list[str]:
+    """Samples labelled ordinary: paths, identifiers and compounds as people and programs write them, ruled lines and fillers."""
+    draw, texts = Random(seed), (files("thermocline.llm") / "licenses").iterdir()
+    english = {word for text in sorted(texts, key=lambda x: x.name) for word in re.findall(r"[a-z]{3,}", text.read_text("utf-8").lower())}
+    words, out = [sorted(english), [x for x in WORDS if x.isascii()]], []
 
+    def number() -> str:
+        date = f"{draw.randint(1990, 2035)}{draw.randint(1, 12):02}{draw.randint(1, 28):02}"
+        return draw.choice((date, date[:4], date[:6], date[4:6], str(draw.randrange(10)), str(draw.randrange(1000)), str(draw.randrange(10**6))))
 
-def ordinary_pairs(docs: DataFrame, text_column: str = "text") -> np.ndarray:
-    """The character pairs of the words of all texts; only their sums are collected, 128 x 128 at most."""
+    while len(out) < count:
+        joint, case = draw.choice("//--__==+ "), draw.choice((str.lower, str.lower, str.lower, str.title, str.upper))
+        token = ""
+        while len(token) < TOKEN_LENGTH:
+            part = number() if token and draw.random() < 0.2 else case(draw.choice(draw.choice(words)))
+            token += (joint.strip() if draw.random() < 0.8 else draw.choice("/-_=")) * bool(token) + part
+        out.append(token if draw.random() < 0.98 else draw.choice("-_=+/xX0") * draw.randint(20, 80))
+    return out
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(128 * 128, np.int64)
-        for batch in batches:
-            counts += pairs_in_words(batch.column(0)).ravel()
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["pair", "n"])
 
-    out = np.zeros(128 * 128)
-    for pair, n in docs.select(text_column).mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
-        out[pair] = n
-    return out.reshape(128, 128)
+def trained() -> np.ndarray:
+    """The ratios of both models, trained on their labelled samples; the same wherever and on whatever they are used."""
+    return train(random_strings(), ordinary_strings())
 
 
 def scan(text: str, ratios: np.ndarray, long_tokens: bool = True) -> list[tuple[str, int, int]]:
