@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import NAME_DISALLOWED
@@ -87,14 +87,21 @@ def require_measures(measures: Iterable[str]) -> list[str]:
     return measures
 
 
+def measure_array(measures: Iterable[str]) -> Column:
+    """The measures of a row as one array of doubles.
+
+    Written as one text, since building hundreds of columns one by one takes seconds.
+    """
+    quoted = (c.replace("`", "``") for c in require_measures(measures))
+    return F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in quoted) + ")")
+
+
 def drop_all_zero_rows(df: DataFrame, measures: Iterable[str]) -> DataFrame:
     """Keep a row when any measure is non-zero (a row of 5 and -5 stays).
 
     Folds an array of the measures, which stays shallow for thousands of columns.
     """
-    measures = require_measures(measures)
-    values = F.array(*[F.col(c).cast("double") for c in measures])
-    return df.where(F.exists(values, lambda v: v != 0))
+    return df.where(F.exists(measure_array(measures), lambda v: v != 0))
 
 
 def drop_missing(df: DataFrame, columns: Iterable[str], sentinels: Iterable[float] = ()) -> DataFrame:

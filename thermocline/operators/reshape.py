@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import digits_or_null
-from thermocline.operators.clean import require_measures
+from thermocline.operators.clean import measure_array, require_measures
 
 
 def row_total(df: DataFrame, measures: Iterable[str], name: str) -> DataFrame:
@@ -16,9 +16,7 @@ def row_total(df: DataFrame, measures: Iterable[str], name: str) -> DataFrame:
 
     An array fold keeps the expression tree shallow for very wide rows.
     """
-    measures = require_measures(measures)
-    values = F.array(*[F.col(c).cast("double") for c in measures])
-    return df.withColumn(name, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v))
+    return df.withColumn(name, F.aggregate(measure_array(measures), F.lit(0.0), lambda acc, v: acc + v))
 
 
 def split_period(df: DataFrame, column: str, year: str = "Year", month: str = "Month") -> DataFrame:

@@ -13,6 +13,8 @@ table is small and splits by skew otherwise.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from thermocline.functions.text import (
     sanitize_name,
 )
 from thermocline.operators.analytics import rank_value, top_k
-from thermocline.operators.clean import drop_all_zero_rows, fill_nulls, sanitized_names
+from thermocline.operators.clean import drop_all_zero_rows, fill_nulls, measure_array, sanitized_names
 from thermocline.operators.joins import bounded_broadcast, spread
 from thermocline.operators.reshape import row_total
 from thermocline.session import job_root
@@ -34,7 +36,7 @@ from thermocline.sources.tables import load_table
 
 KEY_COLUMNS = ["source_file", "line_no", "Year"]
 TOTAL_COLUMN = "Total_Emissions"
-COUNTRY_KEY = "country"  # column metadata of the wide tables
+COUNTRIES_KEY = "countries"  # metadata of a wide table's source_file: exact country names by column
 HEADER_LINE = 2
 
 
@@ -145,6 +147,11 @@ def country_columns(panel_lines: DataFrame) -> list[str]:
     return sorted(r["name"] for r in names.collect())
 
 
+def name_array(names: list[str]) -> Column:
+    """A constant array of names."""
+    return F.from_json(F.lit(json.dumps(names)), "array<string>")
+
+
 def wide_emissions(lines: DataFrame, countries: list[str], headers: DataFrame | None = None) -> DataFrame:
     """One row per record line and one column per country (null where a file lacks it).
 
@@ -153,30 +160,42 @@ def wide_emissions(lines: DataFrame, countries: list[str], headers: DataFrame |
     through that alignment.  A projection of :func:`line_values`: no shuffle.
 
     Parquet columns can't differ by case alone, so a column may get a suffix;
-    its metadata keeps the exact country name.  ``Total_Emissions`` stays free
+    the table's metadata keeps the exact country names.  ``Total_Emissions`` stays free
     for the line total.
     """
     per_file = (headers.select("source_file", F.slice("names", 2, F.size("names") - 1).alias("countries"))
                 if headers is not None else lines.select("source_file", "countries").dropDuplicates(["source_file"]))
-    wanted = F.array(*[F.lit(c) for c in countries]) if countries else F.array().cast("array<string>")
-    aligned = per_file.select("source_file", F.transform(wanted, lambda c: F.array_position("countries", c))
+    aligned = per_file.select("source_file", F.transform(name_array(countries), lambda c: F.array_position("countries", c))
                               .alias("slots"))
     gathered = lines.join(aligned, on="source_file").select(
         *KEY_COLUMNS,
         F.transform("slots", lambda p: F.when(p > 0, F.try_element_at("values", p.cast("int")))).alias("row"))
     reserved = [*KEY_COLUMNS, TOTAL_COLUMN]
     columns = sanitized_names(reserved + countries)[len(reserved):]
-    return gathered.select(*KEY_COLUMNS, *[
-        F.col("row")[i].alias(column, metadata={COUNTRY_KEY: country})
-        for i, (column, country) in enumerate(zip(columns, countries, strict=True))])
+    wide = gathered.selectExpr(*KEY_COLUMNS, *[f"row[{i}] AS `{column}`" for i, column in enumerate(columns)])
+    return wide.withMetadata("source_file", {COUNTRIES_KEY: dict(zip(columns, countries, strict=True))})
+
+
+def long_emissions(wide: DataFrame, headers: DataFrame) -> DataFrame:
+    """The values of a wide table as :func:`emission_values` gives them: a file's own countries only."""
+    measures = measure_columns(wide)
+    if not measures:
+        return wide.select(*KEY_COLUMNS, F.lit("").alias("Country"), F.lit(0.0).alias("Value")).where(F.lit(False))
+    own = headers.select("source_file", F.slice("names", 2, F.size("names") - 1).alias("countries"))
+    slots = own.select("source_file", F.transform("countries", lambda c: F.struct(
+        c.alias("Country"), F.array_position(name_array(list(measures.values())), c).cast("int").alias("slot"))).alias("slots"))
+    lines = wide.select(*KEY_COLUMNS, measure_array(measures).alias("row")).join(slots, on="source_file")
+    cells = F.transform("slots", lambda s: F.struct(s["Country"], F.element_at("row", s["slot"]).alias("Value")))
+    return lines.select(*KEY_COLUMNS, F.inline(cells).alias("Country", "Value"))
 
 
 # ---------------------------------------------------------------- refine
 
 def measure_columns(wide: DataFrame) -> dict[str, str]:
     """The country columns of a wide table, each with the exact name of its country."""
-    return {f.name: f.metadata.get(COUNTRY_KEY, f.name) for f in wide.schema
-            if f.name not in KEY_COLUMNS and f.name != TOTAL_COLUMN}
+    schema = wide.schema
+    names = schema["source_file"].metadata.get(COUNTRIES_KEY, {})
+    return {c: names.get(c, c) for c in schema.names if c not in KEY_COLUMNS and c != TOTAL_COLUMN}
 
 
 def refine_wide(silver: DataFrame) -> DataFrame:
@@ -189,9 +208,7 @@ def refine_wide(silver: DataFrame) -> DataFrame:
     if not measures:
         return silver.where(F.lit(False)).withColumn(TOTAL_COLUMN, F.lit(0.0))
     filled = fill_nulls(silver, 0.0, measures)
-    kept = row_total(drop_all_zero_rows(filled, measures), measures, TOTAL_COLUMN)
-    return kept.select(*[F.col(c).alias(c, metadata={COUNTRY_KEY: measures[c]}) if c in measures else F.col(c)
-                         for c in kept.columns])
+    return row_total(drop_all_zero_rows(filled, measures), measures, TOTAL_COLUMN)
 
 
 def refined_totals(lines: DataFrame) -> DataFrame:
@@ -209,10 +226,10 @@ def refined_totals(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- stages
 
 def run_ingest(spark: SparkSession, panel_lines: DataFrame, root: str) -> DataFrame:
-    """Write ``silver/emissions`` (wide, one row per record line); return the long values."""
-    wide = wide_emissions(line_values(panel_lines), country_columns(panel_lines), panel_headers(panel_lines))
-    write_table(wide, root, "silver", "emissions")
-    return emission_values(panel_lines)
+    """Write ``silver/emissions`` (wide, one row per record line); return its values in long form."""
+    headers = panel_headers(panel_lines)
+    write_table(wide_emissions(line_values(panel_lines), country_columns(panel_lines), headers), root, "silver", "emissions")
+    return long_emissions(read_table(spark, root, "silver", "emissions"), headers)
 
 
 def run_refine(spark: SparkSession, root: str) -> DataFrame:
@@ -229,10 +246,11 @@ def country_totals(gold: DataFrame) -> DataFrame:
     aggregation instead of one very wide single-row sum.
     """
     measures = measure_columns(gold)
-    cells = gold.select(F.posexplode(F.array(*map(F.col, measures)).cast("array<double>")).alias("position", "value"))
+    if not measures:
+        return gold.select(F.lit("").alias("Country"), F.lit(0.0).alias(TOTAL_COLUMN), F.lit(0).alias("rank")).where(F.lit(False))
+    cells = gold.select(F.posexplode(measure_array(measures)).alias("position", "value"))
     sums = cells.groupBy("position").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias(TOTAL_COLUMN))
-    names = F.array(*map(F.lit, measures.values())).cast("array<string>")
-    totals = sums.select(F.get(names, F.col("position")).alias("Country"), TOTAL_COLUMN)
+    totals = sums.select(F.get(name_array(list(measures.values())), F.col("position")).alias("Country"), TOTAL_COLUMN)
     # One row per country name: the unpartitioned window orders a table bounded
     # by the naming vocabulary, not by the data.
     w = Window.orderBy(rank_value("Total_Emissions").desc(), F.col("Country").asc())
