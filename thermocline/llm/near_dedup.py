@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from thermocline.llm.storage import stored
 from thermocline.llm.textbytes import NOT_SPACE, mix, runs, slices, span_hashes, text_bytes
+from thermocline.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -175,7 +176,7 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
     """
     met = texts.select("doc", F.explode("bands").alias("bucket"))
     large = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("all")).where(F.col("all") > LARGE_BUCKET)
-    met = met.join(F.broadcast(large), "bucket", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc", "bucket"), _blocks(F.col("all"))), F.lit(0)))
+    met = met.join(bounded_broadcast(stored(large, "large")), "bucket", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc", "bucket"), _blocks(F.col("all"))), F.lit(0)))
     met = met.withColumn("size", F.coalesce("all", F.count(F.lit(1)).over(Window.partitionBy("bucket", "block")))).where("size > 1")
     return met.join(texts.select("doc", "bins"), "doc").select("bucket", "size", "doc", "bins")
 
@@ -198,7 +199,7 @@ def crossed(rows: DataFrame) -> DataFrame:
     with_others = every("other_blocks", lambda i: F.xxhash64("bucket", F.lit("others"), F.least(i, "own"), F.greatest(i, "own")))
     cells = F.when(is_main, every("other_blocks", lambda i: F.xxhash64("bucket", F.lit("main"), "own", i))).otherwise(F.concat(with_main, with_others))
     columns = ["doc", "smallest", "bins"]
-    divided = large.join(F.broadcast(sides), "bucket").withColumn("own", own).select(F.explode(cells).alias("bucket"), *columns)
+    divided = large.join(bounded_broadcast(stored(sides, "sides")), "bucket").withColumn("own", own).select(F.explode(cells).alias("bucket"), *columns)
     return rows.where(F.col("size") <= LARGE_BUCKET).select("bucket", *columns).unionByName(divided)
 
 
