@@ -116,16 +116,16 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, penalty: float = PENALTY) ->
     for buckets, label in zip(texts, toxic.astype(int), strict=True):
         counts[label, buckets] += 1
     ratios = np.log(counts[1] / (toxic.sum() + 2)) - np.log(counts[0] / ((1 - toxic).sum() + 2))
-    blocks = []  # of texts: small arrays in each step, however many texts there are
-    for at in range(0, len(texts), 250):
-        part = texts[at:at + 250]
-        lengths = np.array([max(1, len(x)) for x in part])
-        blocks.append((slice(at, at + 250), np.concatenate(part).astype(np.int32), np.repeat(np.arange(len(part), dtype=np.int32), [len(x) for x in part]), lengths ** -0.5))
+    sizes = np.array([len(x) for x in texts])
+    scales = np.maximum(1, sizes) ** -0.5
 
     def loss(at: np.ndarray) -> tuple[float, np.ndarray]:
         weights, value, slope = at[:-1] * ratios, penalty / 2 * float(at @ at), np.zeros(size)
         offset_slope = 0.0
-        for where, buckets, row, scale in blocks:
+        for first in range(0, len(texts), 250):  # only one block of texts is copied at a time
+            where = slice(first, first + 250)
+            buckets, scale = np.concatenate(texts[where]), scales[where]
+            row = np.repeat(np.arange(len(scale), dtype=np.int32), sizes[where])
             total = np.bincount(row, weights[buckets], len(scale)) * scale + at[-1]
             value += float(np.logaddexp(0, total).sum() - toxic[where] @ total)
             error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic[where]
