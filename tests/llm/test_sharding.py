@@ -4,7 +4,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from thermocline.llm import sharding
+from thermocline.llm import queries, sharding
 
 
 def test_every_row_has_a_place(documents, no_documents, texts):
@@ -51,3 +51,9 @@ def test_shards_are_written_whole(spark, documents, tmp_path):
     expected = {(r.doc_id, r.shard) for r in sharding.placed(documents, [1.0] * 3).collect()}
     assert {(r.doc_id, r.shard) for r in found.collect()} == expected
     assert sorted(found.drop("shard").select(documents.columns).collect(), key=str) == sorted(documents.collect(), key=str)
+
+
+def test_sizes_of_documents_count_their_records(spark, documents, texts, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.sharded_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.size for r in rows} == {i: len((text or "").encode()) + 8 for i, text in enumerate(texts)}

@@ -90,9 +90,12 @@ def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 24 shards that its id decides, and where it would go with one more."""
+    """Every document's place in 24 shards that its id decides, and where it would go with one more.
+
+    A document's size is its text's UTF-8 bytes and 8 more for its record.
+    """
     places = sharding.placed(table(spark, data_dir, "documents").select("doc_id", "text"), [1.0] * 24)
-    return places.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+    return places.select("doc_id", (F.col("size") + 8).alias("size"), "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
