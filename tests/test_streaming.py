@@ -187,3 +187,20 @@ def test_series_file_stream_ingests_each_file_once(spark, tmp_path):
     for r in rows:
         per_file.setdefault(r.source_file, []).append(r.line_no)
     assert {k: sorted(v) for k, v in per_file.items()} == {"a/s1.csv": list(range(6, 13)), "b/s2.csv": list(range(6, 13))}
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    units = spark.createDataFrame(UNITS, "unit string, quantity string, base_unit string, scale double, offset double")
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+
+    def start(stream, root, checkpoint):
+        seen.append(streams.start_latest_station_value(stream, units, root, checkpoint))
+        return seen[-1]
+
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        run(spark, tmp_path, start, batches()[:1])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen[0].lastProgress["stateOperators"][0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
