@@ -204,3 +204,16 @@ def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert seen[0].lastProgress["stateOperators"][0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
+
+
+def test_many_small_series_files_come_in_one_batch(spark, tmp_path):
+    from tests.test_units import SERIES
+    from thermocline.streaming.series_files import ingested_series, start_series_file_ingest
+
+    watch, root = tmp_path / "watch", str(tmp_path / "root")
+    watch.mkdir()
+    for i in range(9):
+        (watch / f"s{i}.csv").write_text(SERIES + "\n", encoding="utf-8")
+    start_series_file_ingest(spark, str(watch), root, str(tmp_path / "ckpt")).awaitTermination()
+    assert ingested_series(spark, root).select("source_file").distinct().count() == 9
+    assert [x.name for x in (tmp_path / "root" / "silver" / "series_records").iterdir() if x.is_dir()] == ["batch=0"]

@@ -6,6 +6,7 @@ micro-batch numbers the lines of its files straight from the scan (no
 second read), parses them with the series ingest rules and writes the rows
 into a folder named by the batch id; a replayed batch overwrites that folder.
 Files are never split across batches, so no file is ever half ingested.
+A batch takes files up to a number of bytes: series files are small and many.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from thermocline.sources.landing import number_lines, relative_to
 
 
 def start_series_file_ingest(spark: SparkSession, watch_dir: str, root: str, checkpoint: str,
-                             files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
+                             bytes_per_batch: int = 256 * 1024 * 1024, available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
+              .option("maxBytesPerTrigger", bytes_per_batch).option("recursiveFileLookup", "true")
               .load(watch_dir)
               .select(F.col("value").alias("line"),
                       F.col("_metadata.file_path").alias("file_path"),
