@@ -217,3 +217,16 @@ def test_many_small_series_files_come_in_one_batch(spark, tmp_path):
     start_series_file_ingest(spark, str(watch), root, str(tmp_path / "ckpt")).awaitTermination()
     assert ingested_series(spark, root).select("source_file").distinct().count() == 9
     assert [x.name for x in (tmp_path / "root" / "silver" / "series_records").iterdir() if x.is_dir()] == ["batch=0"]
+
+
+def test_state_keeps_only_the_fields_a_job_needs(spark):
+    copies = spark.createDataFrame([], "partition int, msg_offset bigint, reading_id bigint, station string, observed_at timestamp, broker_ts timestamp")
+    state = streams.first_copy_state(copies, "observed_at")
+    assert state.schema["first"].dataType["row"].dataType.names == ["observed_at"]
+    assert streams.new_first_copies(state).columns == ["reading_id", *streams.ARRIVAL, "observed_at", "replaces"]
+
+
+def test_messages_are_spread_by_offset(spark, tmp_path):
+    # Rows sent round in turn would be sorted first, in the one task that reads a file.
+    plan = streams.feed_stream(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression [msg_offset" in plan
