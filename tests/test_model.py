@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from thermocline.plans.series.model import model_rows, train_anomaly_regressor
+from thermocline.plans.series.model import model_rows, train_and_score, train_anomaly_regressor
 from thermocline.session import lake_root
 from thermocline.sources.tables import load_table
 
@@ -35,3 +35,8 @@ def test_report_compares_with_baseline(spark, data_dir):
     row = anomaly_model_report(spark, data_dir).first()
     assert row.test_rows > 0
     assert row.rmse_model <= row.rmse_baseline
+
+
+def test_series_are_parsed_once(spark, data_dir):
+    _, metrics = train_and_score(load_table(spark, data_dir, "series_lines"))
+    assert all("/model_rows-" in f for f in metrics.inputFiles())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.plans.series.jobs import anomalies_in_celsius, series_metadata
-from thermocline.session import job_root
+from thermocline.session import job_root, scratch_path
 from thermocline.sources.tables import load_table
 
 TRAIN_LAST_YEAR = 2015
@@ -78,7 +78,11 @@ def train_and_score(series_lines: DataFrame, model_path: str | None = None):
 
     Returns (predictions, metrics).
     """
-    rows = model_rows(series_lines).withColumn("Month", F.col("Month").cast("double"))
+    spark = series_lines.sparkSession
+    parsed = scratch_path(spark, "model_rows")  # fitting and scoring read the rows many times
+    model_rows(series_lines).withColumn("Month", F.col("Month").cast("double")).select(
+        "source_file", "line_no", "Year", "Month", "anomaly_c", "surface", "year_c").write.parquet(parsed)
+    rows = spark.read.parquet(parsed)
     train = rows.where(F.col("Year") <= TRAIN_LAST_YEAR)
     test = rows.where(F.col("Year").between(*TEST_YEARS))
     fit_part = train.where(F.col("Year") <= TRAIN_LAST_YEAR - VALIDATION_YEARS)
