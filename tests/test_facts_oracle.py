@@ -89,6 +89,15 @@ def test_upsert_takes_the_rest_of_an_unfinished_month(spark, data_dir, duck, tmp
     assert_same_rows(final, duck, sql.DEDUP_EMISSION_RECORDS_SQL)
 
 
+def test_new_deliveries_are_split_in_one_pass(spark, tmp_path):
+    codes = spark.createDataFrame([(1, "AAA", "Aland")], "country_id bigint, code string, name string")
+    facts = made_up_facts(spark, [(1, "Aland", 2000, 1.0, 1, "2020-01-05"), (2, "Aland", 2000, 2.0, 2, "2020-02-05"), (3, "Aland", 2001, 3.0, 1, "2020-03-05")])
+    for _ in range(2):  # the second run has nothing new to split
+        rows = jobs.upsert_monthly_deliveries(spark, facts, codes, str(tmp_path)).collect()
+        assert sorted(r.record_id for r in rows) == [2, 3]
+        assert len(list(tmp_path.glob("silver/_staging_emission_records/deliveries-*"))) == 1
+
+
 def test_record_history_matches_sql(spark, data_dir, odd_dir, duck, duck_odd):
     for folder, con in ((data_dir, duck), (odd_dir, duck_odd)):
         rows = history.emission_record_history(spark, folder)
