@@ -144,6 +144,17 @@ def test_totals_follow_deliveries_and_resume_after_a_stop(spark, tmp_path, monke
     assert len(calls) == 7
 
 
+def test_totals_take_merged_records_as_they_are(spark):
+    codes = spark.createDataFrame([(1, "AAA", "Aland", "C", "s", False)], "country_id bigint, code string, name string, continent string, sub_region string, is_aggregate boolean")
+    units = spark.createDataFrame([("MtCO2", "co2_mass", "MtCO2", 1.0, 0.0)], "unit string, quantity string, base_unit string, scale double, offset double")
+    records = jobs.deduplicated(made_up_facts(spark, [(1, "Aland", 2000, 1.0, 1, "2020-01-05")]), codes).localCheckpoint()
+    stored = spark.createDataFrame([], history.TOTALS)
+    totals = history.refreshed_totals(records, stored, history.touched_pairs(records, "2020-01", codes), "2020-01", codes, units)
+    assert [(r.code, r.year, r.total_mtco2, r.facts) for r in totals.collect()] == [("AAA", 2000, 1.0, 1)]
+    # They hold one row per emission key, so no revisions are compared again.
+    assert "max(struct(" not in totals._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recovered_units_match_sql(spark, data_dir, odd_dir, duck, duck_odd):
     for folder, con in ((data_dir, duck), (odd_dir, duck_odd)):
         assert_same_rows(units.recover_unknown_units(spark, folder), con, sql.RECOVER_UNKNOWN_UNITS_SQL)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocline.plans.facts.jobs import (
-    KEY, keyed_facts, loaded_in, log_delivery_state, merged_deliveries, replace_years, resolve, rollup, star_facts,
+    KEY, keyed_facts, loaded_in, log_delivery_state, merged_deliveries, replace_years, resolve, rollup, star_rows,
 )
 from thermocline.session import job_root
 from thermocline.sources.layers import read_if_exists, read_table, table_path, write_table
@@ -55,10 +55,11 @@ def refreshed_totals(records: DataFrame, stored: DataFrame, touched: DataFrame,
     """The gold rows of all years that a delivery touches, after its merge.
 
     Touched pairs are totalled anew, or vanish without facts; the others of these years
-    stay as stored.
+    stay as stored.  ``records`` hold one row per emission key already.
     """
     years = touched.select("year").distinct()
-    star = star_facts(records.join(years, "year", "left_semi"), codes, units).join(touched, ["code", "year"], "left_semi")
+    kept = resolve(records.select("dataset_id", "country_label", "year", "sector_key", "value", "unit"), "country_label", codes)
+    star = star_rows(kept.join(touched, ["code", "year"], "left_semi"), units)
     totals = rollup(star, codes).where("level = 'country'").select(
         F.col("name").alias("code"), "year", "total_mtco2", "facts", F.lit(f"{month}-01").cast("date").alias("refreshed_month"))
     others = stored.join(years, "year", "left_semi").join(touched, ["code", "year"], "left_anti")
