@@ -328,9 +328,11 @@ def interpolate_emission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     A repeated year counts by its first line.  Values missing before the first or
     after the last known one stay null.
     """
-    values = emission_values(load_table(spark, data_dir, "panel_lines")).where(is_whole_number(F.col("Year")))
-    yearly = values.groupBy("source_file", "Country", F.trim("Year").try_cast("int").alias("Year")).agg(
-        F.min_by("Value", "line_no").alias("Value"))
+    lines = line_values(load_table(spark, data_dir, "panel_lines")).where(is_whole_number(F.col("Year")))
+    # Repeated years go while a line is still one row; its countries would make a hundred times the groups.
+    first = lines.groupBy("source_file", F.trim("Year").try_cast("int").alias("Year")).agg(
+        F.min_by(F.arrays_zip("countries", "values"), "line_no").alias("cells"))
+    yearly = first.select("source_file", "Year", F.inline("cells").alias("Country", "Value"))
     known = F.col("Value").isNotNull() & ~F.isnan("Value")
     point = F.when(known, F.struct("Year", "Value"))
     series = Window.partitionBy("source_file", "Country").orderBy("Year")  # one row per year
