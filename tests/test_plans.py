@@ -17,6 +17,11 @@ def test_no_python_evaluation(spark, data_dir):
         assert "EvalPython" not in p and "PythonUDF" not in p and "ExistingRDD" not in p
 
 
+def test_wide_lines_are_not_broadcast(spark, data_dir):
+    p = plan(panels.ingest_emission_panels(spark, data_dir))
+    assert "SortMergeJoin" in p and "BroadcastHashJoin" not in p
+
+
 def test_top_k_is_take_ordered(spark, data_dir):
     assert "TakeOrderedAndProject" in plan(panels.top_emitters(spark, data_dir))
 

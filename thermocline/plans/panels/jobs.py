@@ -184,7 +184,8 @@ def long_emissions(wide: DataFrame, headers: DataFrame) -> DataFrame:
     own = headers.select("source_file", F.slice("names", 2, F.size("names") - 1).alias("countries"))
     slots = own.select("source_file", F.transform("countries", lambda c: F.struct(
         c.alias("Country"), F.array_position(name_array(list(measures.values())), c).cast("int").alias("slot"))).alias("slots"))
-    lines = wide.select(*KEY_COLUMNS, measure_array(measures).alias("row")).join(slots, on="source_file")
+    # Wide tables are mostly gaps and tiny as files, so their size on disk must not choose a broadcast: a merge join can spill.
+    lines = wide.select(*KEY_COLUMNS, measure_array(measures).alias("row")).hint("merge").join(slots, on="source_file")
     cells = F.transform("slots", lambda s: F.struct(s["Country"], F.element_at("row", s["slot"]).alias("Value")))
     return lines.select(*KEY_COLUMNS, F.inline(cells).alias("Country", "Value"))
 
