@@ -206,6 +206,19 @@ def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
     assert seen[0].lastProgress["stateOperators"][0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
 
 
+def test_restarts_load_the_state_without_replaying_changes(spark, tmp_path):
+    units = spark.createDataFrame(UNITS, "unit string, quantity string, base_unit string, scale double, offset double")
+    checkpoints = []
+
+    def start(stream, root, checkpoint):
+        checkpoints.append(checkpoint)
+        return streams.start_threshold_alerts(stream, units, root, checkpoint)
+
+    run(spark, tmp_path, start, batches())
+    names = [f for _, _, files in os.walk(os.path.join(checkpoints[0], "state")) for f in files]
+    assert any(f == "3.zip" for f in names) and not any(f.endswith(".changelog") for f in names)
+
+
 def test_many_small_series_files_come_in_one_batch(spark, tmp_path):
     from tests.test_units import SERIES
     from thermocline.streaming.series_files import ingested_series, start_series_file_ingest
